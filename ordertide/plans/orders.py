@@ -197,3 +197,174 @@ def effective_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def area_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole area report with row keys, as the serving table holds it."""
     return area_report_from(*_current_pair(spark, base_dir))
+
+
+# ----------------------------------------------------- changelog views
+def canal_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed changelog of the order table (+I, -U/+U, -D) with ordering columns."""
+    return canal.decode_changes(messages(spark, base_dir), canal.ORDER_TABLE, canal.ORDER_COLUMNS)
+
+
+def canal_status_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed changelog of the order-status table with ordering columns."""
+    return canal.decode_changes(messages(spark, base_dir), canal.STATUS_TABLE, canal.STATUS_COLUMNS)
+
+
+def canal_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change messages whose payload is not valid JSON."""
+    return canal.quarantine(messages(spark, base_dir))
+
+
+def canal_redelivery_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change messages without redeliveries, each once."""
+    return canal.redelivery_free(messages(spark, base_dir))
+
+
+def diff_reports(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """Retractions ('-', old values) and additions ('+', new values) that turn
+    ``before`` into ``after``; values compare with nulls equal."""
+    values = [c for c in before.columns if c not in key]
+    b = before.withColumn("_present", F.lit(True)).select(
+        *[F.col(c).alias("b_" + c) for c in before.columns + ["_present"]])
+    a = after.withColumn("_present", F.lit(True)).select(
+        *[F.col(c).alias("a_" + c) for c in after.columns + ["_present"]])
+    on = None
+    for k in key:
+        cond = F.col("b_" + k).eqNullSafe(F.col("a_" + k))
+        on = cond if on is None else on & cond
+    j = b.join(a, on, "full_outer")
+    in_b = F.col("b__present").isNotNull()
+    in_a = F.col("a__present").isNotNull()
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col("b_" + v).eqNullSafe(F.col("a_" + v))
+    changed = ~(in_b & in_a & same)
+    # One pass over the join: each side contributes at most one tagged row.
+    tagged = F.array(
+        F.when(in_b & changed, F.struct(F.lit("-").alias("op"),
+                                        *[F.col("b_" + c).alias(c) for c in before.columns])),
+        F.when(in_a & changed, F.struct(F.lit("+").alias("op"),
+                                        *[F.col("a_" + c).alias(c) for c in after.columns])))
+    return (j.select(F.explode(tagged).alias("r")).where(F.col("r").isNotNull()).select("r.*"))
+
+
+def daily_area_report_diff(spark: SparkSession, base_dir: str,
+                           t1: str = "2026-03-15 00:00:00", t2: str = "2026-03-16 00:00:00") -> DataFrame:
+    """How the area report changed between two cut times."""
+    m = messages(spark, base_dir)
+    def at(t):
+        cut = m.where(F.col("kafka_ts") < F.to_timestamp(F.lit(t)))
+        return area_sales_from(order_current(cut), status_current(cut))
+    return diff_reports(at(t1), at(t2), ["province", "city"])
+
+
+def keyed_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the customer columns as a row-key serving table, read it back flat."""
+    from ordertide.sinks import serving
+    report = area_sales_report(spark, base_dir).where(
+        F.col("province").isNotNull() & F.col("city").isNotNull())
+    rows = report.select("rowkey", F.struct(F.col("cus_qty").cast("string").alias("cus_qty"),
+                                            "province", "city").alias("info"))
+    path = serving.write_serving_table(spark, rows, "area_customers_serving")
+    return serving.scan_keyed_table(spark, path, "info")
+
+
+# ------------------------------------------------------ per-order jobs
+def province_name_clean(spark: SparkSession, base_dir: str, suffix: str = "省") -> DataFrame:
+    """Province names with the literal province suffix removed."""
+    from ordertide.functions.shaping import strip_chars
+    o = order_current_rows(spark, base_dir)
+    return o.select("order_code", "province", strip_chars(F.col("province"), suffix).alias("province_clean"))
+
+
+def unnest_pay_amount_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid amount text split on '.' into map keys, one row per distinct key."""
+    o = order_current_rows(spark, base_dir).where(F.col("order_pay_amt").isNotNull())
+    parts = F.array_distinct(F.split(F.col("order_pay_amt").cast("string"), r"\.", -1))
+    return o.select("order_code", "order_pay_amt", F.explode(parts).alias("k"))
+
+
+def order_calendar_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reporting-period attributes of each order's creation date."""
+    from ordertide.functions.calendar import month_attributes
+    o = order_current_rows(spark, base_dir).where(F.col("create_time").isNotNull())
+    attrs = month_attributes(F.col("create_time"))
+    return o.select("order_code", *[c.alias(n) for n, c in attrs.items()])
+
+
+def order_due_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creation time shifted by calendar periods."""
+    from ordertide.functions.calendar import shift
+    o = order_current_rows(spark, base_dir).where(F.col("create_time").isNotNull())
+    ct = F.col("create_time")
+    return o.select("order_code", "create_time", shift(ct, "day", 5).alias("plus_5_days"),
+                    shift(ct, "month", 1).alias("due_ts"), shift(ct, "year", -1).alias("prev_year_ts"))
+
+
+def order_payment_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lead time from order creation to first payment."""
+    from ordertide.functions.calendar import elapsed
+    o, s = _current_pair(spark, base_dir)
+    first_pay = s.groupBy("order_code").agg(F.min("pay_time").alias("end_ts"))
+    j = (o.select("order_code", "create_time").where(F.col("create_time").isNotNull())
+         .join(first_pay.where(F.col("end_ts").isNotNull()), "order_code"))
+    e = elapsed(F.col("create_time"), F.col("end_ts"))
+    return j.select("order_code", *[c.alias(n) for n, c in e.items()])
+
+
+def order_deadline_flags(spark: SparkSession, base_dir: str, as_of: str = "2026-03-31 00:00:00",
+                         limit_days: int = 7) -> DataFrame:
+    """Flags of each order's creation time against a reference time."""
+    from ordertide.functions.calendar import deadline_flags
+    o = order_current_rows(spark, base_dir).where(F.col("create_time").isNotNull())
+    flags = deadline_flags(F.col("create_time"), F.col("update_time"),
+                           F.to_timestamp(F.lit(as_of)), limit_days)
+    return o.select("order_code", *[c.alias(n) for n, c in flags.items()])
+
+
+# ------------------------------------------------------ grouped reports
+def shop_paid_sum_from(orders_df: DataFrame) -> DataFrame:
+    return (orders_df.where(F.col("order_status") >= 3)
+            .groupBy("shop_code").agg(F.sum("order_pay_amt").cast(MONEY).alias("order_pay_amt")))
+
+
+def shop_paid_sum_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid amount per shop over current orders at status 3 or higher."""
+    return shop_paid_sum_from(order_current_rows(spark, base_dir))
+
+
+def warehouse_revenue_from(orders_df: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Paid amount per warehouse over order-status join rows.
+
+    Each order's amount counts once per status row, so the status side is
+    reduced to a row count per order before the join.
+    """
+    per_order_rows = statuses.groupBy("order_code").agg(F.count("*").alias("n"))
+    o = orders_df.where(F.col("storehouse_name").isNotNull()).select(
+        "order_code", "storehouse_name", "order_pay_amt")
+    j = o.join(per_order_rows, "order_code")
+    return (j.groupBy(F.col("storehouse_name").alias("warehouse_name"))
+            .agg(F.sum(F.col("order_pay_amt") * F.col("n")).cast(MONEY).alias("order_pay_amt")))
+
+
+def warehouse_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid amount per warehouse from orders joined to their status rows."""
+    return warehouse_revenue_from(*_current_pair(spark, base_dir))
+
+
+def top_paid_from(orders_df: DataFrame, statuses: DataFrame, day: str, n: int) -> DataFrame:
+    """The ``n`` largest paid orders per shop among orders paid on ``day``."""
+    from ordertide.operators.keyed import top_n_per_group
+    start = F.to_timestamp(F.lit(day))
+    paid_that_day = statuses.where((F.col("pay_time") >= start)
+                                   & (F.col("pay_time") < start + F.expr("interval 1 day")))
+    cand = (orders_df.where(F.col("order_pay_amt") > 0)
+            .select("shop_code", "order_code", "order_pay_amt")
+            .join(paid_that_day.select("order_code"), "order_code", "left_semi"))
+    ranked = top_n_per_group(cand, ["shop_code"], [F.col("order_pay_amt").desc(), F.col("order_code").asc()], n)
+    return ranked.select("shop_code", "rank_no", "order_code", "order_pay_amt")
+
+
+def shop_top_two_daily(spark: SparkSession, base_dir: str, day: str = "2026-03-15", n: int = 2) -> DataFrame:
+    """The two largest paid orders per shop on one day, keyed by shop and rank."""
+    return top_paid_from(*_current_pair(spark, base_dir), day, n)
