@@ -122,33 +122,53 @@ def decode_changes(messages: DataFrame, table: str, columns) -> DataFrame:
             .drop("topic"))
 
 
-def current_rows(messages: DataFrame, table: str, columns, key: str) -> DataFrame:
-    """Present contents of a table rebuilt from its change messages.
-
-    A message repeating an earlier message's payload on the same topic and
-    partition is a redelivery and is ignored.  Redeliveries are collapsed onto
-    the first occurrence of their payload, then each key keeps its last change
-    by (partition, first offset, element position); a key whose last change is
-    a delete has no row.  Both steps are hash aggregates, so many changes of
-    one key are reduced map-side before they are shuffled.
-    """
+def change_firsts(messages: DataFrame, table: str, columns, key: str) -> DataFrame:
+    """First occurrence of every distinct change: one row per (key, topic,
+    partition, payload hash, element position) with its image and first
+    offset.  Redeliveries collapse onto their first occurrence.  Rows from
+    several batches of messages can be merged with ``merge_firsts``."""
     elems = _elements(messages, table, with_hash=True)
     image = F.struct(
         F.when(F.col("type") == "DELETE", F.lit("-D")).otherwise(F.lit("+")).alias("op"),
         *image_columns(columns, F.col("elem")))
     changes = elems.select(
-        F.col("elem")[key].cast(dict(columns)[key]).alias("_key"),
+        F.col("elem")[key].try_cast(dict(columns)[key]).alias("_key"),
         "topic", "kafka_partition", "kafka_offset", "elem_pos", "payload_hash",
         image.alias("img"))
-    firsts = (changes.where(F.col("_key").isNotNull())
-              .groupBy("_key", "topic", "kafka_partition", "payload_hash", "elem_pos")
-              .agg(F.min_by("img", "kafka_offset").alias("img"),
-                   F.min("kafka_offset").alias("first_offset")))
+    return (changes.where(F.col("_key").isNotNull())
+            .groupBy("_key", "topic", "kafka_partition", "payload_hash", "elem_pos")
+            .agg(F.min_by("img", "kafka_offset").alias("img"),
+                 F.min("kafka_offset").alias("first_offset")))
+
+
+def merge_firsts(firsts: DataFrame) -> DataFrame:
+    """Merge first-occurrence rows computed over different message batches."""
+    return (firsts.groupBy("_key", "topic", "kafka_partition", "payload_hash", "elem_pos")
+            .agg(F.min_by("img", "first_offset").alias("img"),
+                 F.min("first_offset").alias("first_offset")))
+
+
+def current_from_firsts(firsts: DataFrame, columns) -> DataFrame:
+    """Each key's last distinct change by (partition, first offset, element
+    position); keys whose last change is a delete have no row."""
     last = (firsts.groupBy("_key")
             .agg(F.max_by("img", F.struct("kafka_partition", "first_offset", "elem_pos")).alias("img")))
     return last.where(F.col("img.op") != "-D").select(*[F.col("img." + c) for c, _ in columns])
 
 
+def current_rows(messages: DataFrame, table: str, columns, key: str) -> DataFrame:
+    """Present contents of a table rebuilt from its change messages.
+
+    A message repeating an earlier message's payload on the same topic and
+    partition is a redelivery and is ignored.  Redeliveries are collapsed onto
+    the first occurrence of their payload, then each key keeps its last change
+    by (partition, first offset, element position); a key whose last change is
+    a delete has no row.  Both steps are hash aggregates, so many changes of
+    one key are reduced map-side before they are shuffled.
+    """
+    return current_from_firsts(change_firsts(messages, table, columns, key), columns)
+
+
 def redelivery_free(messages: DataFrame) -> DataFrame:
     """Messages that are not redeliveries, once each.
 
