@@ -28,8 +28,11 @@ def valid(parsed: Column, text: Column) -> Column:
 
 
 def topic(records: DataFrame, name: str) -> DataFrame:
-    """Records of one topic; exact copies (same topic, partition and offset) once."""
-    return records.where(F.col("topic") == name).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    """Records of one topic; exact copies (same topic, partition and offset)
+    once.  On a stream the source's checkpoint already delivers each offset
+    once, so no unbounded de-duplication state is kept there."""
+    t = records.where(F.col("topic") == name)
+    return t if t.isStreaming else t.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
 
 
 # ------------------------------------------------------------ order log
