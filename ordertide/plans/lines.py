@@ -265,6 +265,13 @@ def platform_type_enrich(spark: SparkSession, base_dir: str, retry_s: int = 10,
     return platform_type_enrich_outputs(spark, base_dir, retry_s, ttl_s)[0]
 
 
+def platform_type_expired(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines whose platform never arrived, or arrived ten minutes or
+    more after them (the enrichment's second output)."""
+    return platform_type_enrich_outputs(spark, base_dir)[1].select(
+        "line_no", "order_code", "payment", "platform", "arrival_ts")
+
+
 def platform_type_enrich_outputs(spark: SparkSession, base_dir: str, retry_s: int = 10, ttl_s: int = 600):
     o = order_lines_ingest(spark, base_dir).select("line_no", "order_code", "payment", "platform",
                                                     F.col("arrival_ts"))
