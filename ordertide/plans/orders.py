@@ -159,9 +159,15 @@ def status_current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return status_current(messages(spark, base_dir))
 
 
+def current_pair(msgs: DataFrame):
+    """Current order and status rows from one parse of the change messages."""
+    t = canal.current_tables(msgs, {canal.ORDER_TABLE: (canal.ORDER_COLUMNS, "order_code"),
+                                    canal.STATUS_TABLE: (canal.STATUS_COLUMNS, "status_id")})
+    return t[canal.ORDER_TABLE], t[canal.STATUS_TABLE]
+
+
 def _current_pair(spark, base_dir):
-    m = messages(spark, base_dir)
-    return order_current(m), status_current(m)
+    return current_pair(messages(spark, base_dir))
 
 
 def area_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,7 +260,7 @@ def daily_area_report_diff(spark: SparkSession, base_dir: str,
     m = messages(spark, base_dir)
     def at(t):
         cut = m.where(F.col("kafka_ts") < F.to_timestamp(F.lit(t)))
-        return area_sales_from(order_current(cut), status_current(cut))
+        return area_sales_from(*current_pair(cut))
     return diff_reports(at(t1), at(t2), ["province", "city"])
 
 

@@ -81,18 +81,21 @@ def quarantine(messages: DataFrame) -> DataFrame:
             .select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "payload"))
 
 
-def _elements(messages: DataFrame, table: str, with_hash: bool) -> DataFrame:
-    """One row per data element of valid, non-DDL change messages of ``table``."""
+def _elements(messages: DataFrame, table, with_hash: bool) -> DataFrame:
+    """One row per data element of valid, non-DDL change messages of
+    ``table`` (a name or a list of names), tagged with the table."""
+    tables = [table] if isinstance(table, str) else list(table)
     # The validity test sits inside the generator rather than in a filter, so
     # the payload is parsed once per message (a filter on the parsed struct
     # would be pushed below the projection and re-parse for each conjunct).
     usable = (F.col("msg._corrupt").isNull()
-              & (F.col("msg.table") == table)
+              & F.col("msg.table").isin(*tables)
               & F.col("msg.type").isin(*CHANGE_TYPES)
               & ~F.coalesce(F.col("msg.isDdl"), F.lit(False)))
     extra = [F.sha2("payload", 256).alias("payload_hash")] if with_hash else []
     return parse_messages(messages).select(
         "topic", "kafka_partition", "kafka_offset",
+        F.col("msg.table").alias("tbl"),
         F.col("msg.type").alias("type"),
         F.timestamp_millis(F.col("msg.es")).alias("commit_ts"),
         F.col("msg.old").alias("old_rows"),
@@ -127,16 +130,35 @@ def change_firsts(messages: DataFrame, table: str, columns, key: str) -> DataFra
     partition, payload hash, element position) with its image and first
     offset.  Redeliveries collapse onto their first occurrence.  Rows from
     several batches of messages can be merged with ``merge_firsts``."""
-    elems = _elements(messages, table, with_hash=True)
+    return multi_change_firsts(messages, {table: (columns, key)}).drop("tbl")
+
+
+def multi_change_firsts(messages: DataFrame, specs: dict) -> DataFrame:
+    """``change_firsts`` for several tables from one parse of the messages.
+
+    ``specs`` maps a table name to ``(columns, key)``.  The image carries the
+    union of all tables' columns (absent ones are null) and the key is kept
+    as text, so one aggregation serves every table; select a table's rows
+    with ``tbl``.
+    """
+    elems = _elements(messages, list(specs), with_hash=True)
+    union_cols: dict = {}
+    for cols, _ in specs.values():
+        for n, t in cols:
+            union_cols.setdefault(n, t)
     image = F.struct(
         F.when(F.col("type") == "DELETE", F.lit("-D")).otherwise(F.lit("+")).alias("op"),
-        *image_columns(columns, F.col("elem")))
+        F.col("tbl").alias("tbl"),
+        *image_columns(list(union_cols.items()), F.col("elem")))
+    key = None
+    for tbl, (cols, k) in specs.items():
+        typed = F.col("elem")[k].try_cast(dict(cols)[k]).cast("string")
+        key = F.when(F.col("tbl") == tbl, typed) if key is None else key.when(F.col("tbl") == tbl, typed)
     changes = elems.select(
-        F.col("elem")[key].try_cast(dict(columns)[key]).alias("_key"),
-        "topic", "kafka_partition", "kafka_offset", "elem_pos", "payload_hash",
+        "tbl", key.alias("_key"), "topic", "kafka_partition", "kafka_offset", "elem_pos", "payload_hash",
         image.alias("img"))
     return (changes.where(F.col("_key").isNotNull())
-            .groupBy("_key", "topic", "kafka_partition", "payload_hash", "elem_pos")
+            .groupBy("tbl", "_key", "topic", "kafka_partition", "payload_hash", "elem_pos")
             .agg(F.min_by("img", "kafka_offset").alias("img"),
                  F.min("kafka_offset").alias("first_offset")))
 
@@ -166,7 +188,23 @@ def current_rows(messages: DataFrame, table: str, columns, key: str) -> DataFram
     a delete has no row.  Both steps are hash aggregates, so many changes of
     one key are reduced map-side before they are shuffled.
     """
-    return current_from_firsts(change_firsts(messages, table, columns, key), columns)
+    return current_tables(messages, {table: (columns, key)})[table]
+
+
+def current_tables(messages: DataFrame, specs: dict) -> dict:
+    """Current rows of several tables from one parse of the messages.
+
+    Every table's result is a filter over the same aggregation, so when the
+    results are used together Spark computes the shared exchange once."""
+    firsts = multi_change_firsts(messages, specs)
+    last = (firsts.groupBy("tbl", "_key")
+            .agg(F.max_by("img", F.struct("kafka_partition", "first_offset", "elem_pos")).alias("img")))
+    live = last.where(F.col("img.op") != "-D")
+    # Split on the table tag inside the aggregated image: a filter on the
+    # grouping column would be pushed below the aggregation and give each
+    # table its own scan and parse.
+    return {tbl: live.where(F.col("img.tbl") == tbl).select(*[F.col("img." + c) for c, _ in cols])
+            for tbl, (cols, _) in specs.items()}
 
 
 def redelivery_free(messages: DataFrame) -> DataFrame:
