@@ -115,16 +115,18 @@ def latest_pairs(rows: DataFrame, key: list[str], block: Column, ttl_us: int = D
                  prev_same.alias("ps"), next_other.alias("no"))
     waits = F.col("po").isNull() | (t - _us(F.col("po.ts")) >= ttl_us)
     # (a) a waiting row released by the next arrival of the other side
-    released = n.where(waits & F.col("no").isNotNull() & (_us(F.col("no.ts")) - t < ttl_us))
-    a = released.select(*key, F.col("side"), F.struct("line_no", "ts", "payload").alias("me"),
-                        F.col("no").alias("other"), F.col("no.line_no").alias("emit_line_no"))
-    # (b) a non-waiting arrival that does not release a queue pairs with the newest other row
+    released = waits & F.col("no").isNotNull() & (_us(F.col("no.ts")) - t < ttl_us)
+    # (b) a non-waiting arrival that does not release a queue pairs with the
+    #     newest other row.  (a) needs a waiting row and (b) a non-waiting
+    #     one, so every row emits at most one pair and one pass suffices.
     p_after_same = F.col("ps").isNull() | (F.col("po.line_no") > F.col("ps.line_no"))
     p_waited = F.col("ps").isNull() | (_us(F.col("po.ts")) - _us(F.col("ps.ts")) >= ttl_us)
-    drains = p_after_same & p_waited
-    b = n.where(~waits & ~drains).select(*key, F.col("side"), F.struct("line_no", "ts", "payload").alias("me"),
-                                         F.col("po").alias("other"), F.col("line_no").alias("emit_line_no"))
-    both = a.unionByName(b)
+    latest = ~waits & ~(p_after_same & p_waited)
+    me = F.struct("line_no", "ts", "payload")
+    other = F.when(released, F.col("no")).when(latest, F.col("po"))
+    emit = F.when(released, F.col("no.line_no")).when(latest, F.col("line_no"))
+    both = n.select(*key, "side", me.alias("me"), other.alias("other"), emit.alias("emit_line_no")).where(
+        F.col("other").isNotNull())
     l = F.when(F.col("side") == "L", F.col("me")).otherwise(F.col("other"))
     r = F.when(F.col("side") == "L", F.col("other")).otherwise(F.col("me"))
     return both.select(*key, l["line_no"].alias("l_line_no"), r["line_no"].alias("r_line_no"),

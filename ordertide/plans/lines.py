@@ -355,22 +355,29 @@ def payment_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_window_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every firing of the 10 s payment windows: one on-time firing with the
-    on-time sum, then one re-firing per accepted late row."""
+    on-time sum, then one re-firing per accepted late row.
+
+    One pass over the classified rows, with windows over (id, window) only:
+    the first on-time row of a window carries the on-time firing, each late
+    row its own re-firing.
+    """
     c = classified_payments(spark, base_dir).where(F.col("lateness") != "dropped")
-    on_time = F.col("lateness") == "on_time"
     key = ["id", "window_start", "window_end"]
-    # Window-level on-time totals; late rows are few per window.
-    base = c.groupBy(*key).agg(F.sum(F.when(on_time, F.col("payment"))).alias("on_sum"),
-                               F.count_if(on_time).alias("on_cnt"))
-    late = c.where(~on_time)
-    w = Window.partitionBy(*key).orderBy("line_no")
-    late = (late.join(base, key)
-            .withColumn("fire_no", (F.row_number().over(w) - 1 + F.when(F.col("on_cnt") > 0, 1).otherwise(0)).cast("int"))
-            .withColumn("payment_sum", F.coalesce(F.col("on_sum"), F.lit(0.0))
-                        + F.sum("payment").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    first = base.where(F.col("on_cnt") > 0).select(*key, F.lit(0).alias("fire_no"),
-                                                  F.col("on_sum").alias("payment_sum"))
-    fires = first.unionByName(late.select(*key, "fire_no", "payment_sum"))
+    on_time = F.col("lateness") == "on_time"
+    whole = Window.partitionBy(*key)
+    by_kind = Window.partitionBy(*key, "lateness").orderBy("line_no")
+    on_sum = F.sum(F.when(on_time, F.col("payment"))).over(whole)
+    has_on = F.max(on_time.cast("int")).over(whole)
+    rank = F.row_number().over(by_kind)
+    late_run = F.sum("payment").over(by_kind.rowsBetween(Window.unboundedPreceding, 0))
+    staged = c.select(*key, on_time.alias("on"), on_sum.alias("on_sum"), has_on.alias("has_on"),
+                      rank.alias("rk"), late_run.alias("late_run"))
+    fires = (staged.where(~F.col("on") | (F.col("rk") == 1))
+             .select(*key,
+                     F.when(F.col("on"), F.lit(0)).otherwise(F.col("has_on") + F.col("rk") - 1).cast("int")
+                     .alias("fire_no"),
+                     F.when(F.col("on"), F.col("on_sum"))
+                     .otherwise(F.coalesce(F.col("on_sum"), F.lit(0.0)) + F.col("late_run")).alias("payment_sum")))
     fmt = "yyyy-MM-dd HH:mm:ss.SSS"
     label = F.concat(F.lit("["), F.date_format("window_start", fmt), F.lit("-"),
                      F.date_format("window_end", fmt), F.lit(") : "), F.col("id"))
