@@ -195,7 +195,8 @@ def stale_pair_filter(left: DataFrame, right: DataFrame, key: str, l_ts: str, r_
     lapses ``ttl_us`` after it was last set.
 
     The decision is sequential per key, so each key's lines (not its m x n
-    joined rows) go to one pandas call, which generates only the kept pairs:
+    joined rows) are scanned in order inside a pandas batch, generating only
+    the kept pairs:
     within one arrival the kept partners are the prefix-maximum records of the
     other side above the current threshold, found with numpy.  Both inputs
     need ``line_no``, ``arrival_ts`` and the timestamp column; a null
@@ -210,7 +211,6 @@ def stale_pair_filter(left: DataFrame, right: DataFrame, key: str, l_ts: str, r_
                      F.unix_micros("arrival_ts").alias("t"), F.coalesce(F.col(r_ts), F.lit(0)).cast("bigint").alias("v"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("line_no")
         k = pdf[key].iloc[0]
         seen = {"L": ([], []), "R": ([], [])}  # line numbers and values per side, in order
         state = None  # (K_L, K_R, set_time)
@@ -244,6 +244,7 @@ def stale_pair_filter(left: DataFrame, right: DataFrame, key: str, l_ts: str, r_
             seen[side][1].append(v)
         return pd.DataFrame({key: [k] * len(out_l), "l_line_no": out_l, "r_line_no": out_r})
 
+    from ordertide.operators.sequence import map_sorted_groups
     key_type = dict(left.dtypes)[key]
     schema = f"{key} {key_type}, l_line_no bigint, r_line_no bigint"
-    return l.unionByName(r).groupBy(key).applyInPandas(run, schema)
+    return map_sorted_groups(l.unionByName(r), key, ["line_no"], run, schema)

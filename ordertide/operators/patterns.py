@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.sequence import neighbors
+from ordertide.operators.sequence import map_sorted_groups, neighbors
 
 
 def followed_by(events: DataFrame, key: list[str], block: Column, is_start: Column, is_end: Column,
@@ -41,7 +41,7 @@ def reminders(events: DataFrame, key: str, every_us: int, expire_us: int, horizo
     first.  Returns ``key, line_no, emit_ts, kind`` ('event' or 'reminder').
 
     Event emissions and each timer chain's start and stop are found by a
-    pandas pass over the key's events; reminder rows are then generated by
+    pandas pass over each key's events (keys sorted within partitions); reminder rows are then generated by
     Spark with ``sequence``, so a long chain never sits in Python.
     """
     import pandas as pd
@@ -50,7 +50,6 @@ def reminders(events: DataFrame, key: str, every_us: int, expire_us: int, horizo
                         F.col("shipped"), F.col("version"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("line_no")
         out = []  # (k, line_no, start_us, stop_us, kind)
         store = None  # (line_no, version, stored_at)
         chain = None  # [line_no, start_us, stop_us]
@@ -74,8 +73,8 @@ def reminders(events: DataFrame, key: str, every_us: int, expire_us: int, horizo
             out.append((k, chain[0], chain[1], chain[2], "reminder"))
         return pd.DataFrame(out, columns=["k", "line_no", "start_us", "stop_us", "kind"])
 
-    spans = src.groupBy("k").applyInPandas(
-        run, "k string, line_no bigint, start_us bigint, stop_us bigint, kind string")
+    spans = map_sorted_groups(src, "k", ["line_no"], run,
+                              "k string, line_no bigint, start_us bigint, stop_us bigint, kind string")
     ev = spans.where(F.col("kind") == "event").select(
         F.col("k").alias(key), "line_no", F.timestamp_micros("start_us").alias("emit_ts"), "kind")
     horizon_us = F.unix_micros(F.lit(horizon).cast("timestamp"))

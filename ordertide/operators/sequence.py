@@ -78,3 +78,35 @@ def prefix_max_before(df: DataFrame, order: list[str], block: Column, value: str
     j = b.join(carry, "_blk")
     return (j.withColumn(out, F.greatest(F.max(value).over(w), F.col("_carry")))
             .drop("_blk", "_carry"))
+
+
+def map_sorted_groups(df: DataFrame, key: str, order: list[str], fn, schema: str) -> DataFrame:
+    """Apply ``fn(group_pdf) -> pdf`` to every key's rows in ``order``.
+
+    Rows are hash-partitioned by key and sorted within partitions, then
+    streamed through one pandas call per Arrow batch; a key whose rows
+    straddle two batches is carried into the next, so every key is seen whole
+    and in order.  This avoids a Python call per group for many small keys.
+    """
+    import pandas as pd
+
+    def run(batches):
+        carry = None
+        for b in batches:
+            if carry is not None:
+                b = pd.concat([carry, b], ignore_index=True)
+            if b.empty:
+                continue
+            last_key = b[key].iloc[-1]
+            tail = (b[key] == last_key) if pd.notna(last_key) else b[key].isna()
+            carry, done = b[tail], b[~tail]
+            outs = [fn(g) for _, g in done.groupby(key, sort=False, dropna=False)]
+            outs = [o for o in outs if len(o)]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+        if carry is not None and len(carry):
+            out = fn(carry)
+            if len(out):
+                yield out
+
+    return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, schema)
