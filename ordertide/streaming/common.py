@@ -44,18 +44,26 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._committed: list[int] | None = None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/data/batch={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").json(
             f"{self.path}/commits/batch={batch_id}")
+        if self._committed is not None and batch_id not in self._committed:
+            self._committed = sorted(self._committed + [batch_id])
 
     def committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.json(f"{self.path}/commits").select("batch").distinct().collect()
-        except Exception:
-            return []
-        return sorted(r[0] for r in rows)
+        """Committed batch ids; listed from storage once per job object and
+        then kept up to date by ``write``."""
+        if self._committed is None:
+            try:
+                rows = (self.spark.read.schema("batch bigint").json(f"{self.path}/commits")
+                        .select("batch").distinct().collect())
+                self._committed = sorted(r[0] for r in rows)
+            except Exception:
+                self._committed = []
+        return list(self._committed)
 
     def read(self, upto: int | None = None, schema: str | None = None) -> DataFrame | None:
         ids = [b for b in self.committed() if upto is None or b <= upto]

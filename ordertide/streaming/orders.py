@@ -61,8 +61,11 @@ class OrderReplica:
         batch = batch.persist()
         out = {}
         self.quarantine.write(canal.quarantine(batch), batch_id)
+        # Both tables' changes come from one parse of the batch.
+        all_firsts = canal.multi_change_firsts(
+            batch, {table: (cols, key) for table, cols, key, _ in self.spec.values()}).persist()
         for name, (table, cols, key, ddl) in self.spec.items():
-            firsts = canal.change_firsts(batch, table, cols, key)
+            firsts = all_firsts.where(F.col("tbl") == table).drop("tbl")
             self.logs[name].write(firsts, batch_id)
             touched = self.spark.read.parquet(f"{self.logs[name].path}/data/batch={batch_id}")
             keys = touched.select(F.col("_key").alias(key)).distinct()
@@ -74,6 +77,7 @@ class OrderReplica:
             new_table = before_all.join(keys, key, "left_anti").unionByName(after_rows)
             self.tables[name].write(new_table, batch_id)
             out[name] = (before_rows, self.current(name).join(keys, key, "left_semi"))
+        all_firsts.unpersist()
         batch.unpersist()
         return out
 
