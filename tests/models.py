@@ -169,3 +169,39 @@ def lateness(payments, size_us=10_000_000, lateness_us=2_000_000):
             fires[(key, n)] = s
             n += 1
     return late, fires, dict(totals)
+
+
+def running(rows, key, order, value):
+    """Running sum, max and earliest argmin of ``value`` per key."""
+    out = {}
+    state = {}
+    for r in sorted(rows, key=lambda r: tuple(r[o] for o in order)):
+        k = r[key]
+        s = state.setdefault(k, {"sum": 0.0, "max": None, "min": None})
+        v = r[value]
+        s["sum"] += float(v)
+        s["max"] = v if s["max"] is None else max(s["max"], v)
+        if s["min"] is None or v < s["min"][0]:
+            s["min"] = (v, r["order_line_no"])
+        out[r["order_line_no"]] = (s["sum"], s["max"], s["min"][1])
+    return out
+
+
+def platform_enrich(orders, platforms, retry_us=10_000_000, ttl_us=600_000_000):
+    first = {}
+    for i, p in enumerate(platforms):
+        t = us(p["update_ts"])
+        first[p["platform"]] = min(first.get(p["platform"], t), t)
+    out = {}
+    for o in orders:
+        f = first.get(o["platform"])
+        if f is None:
+            continue
+        t = us(o["arrival_ts"])
+        emit = t if f <= t else t + retry_us * -(-(f - t) // retry_us)
+        if emit - t >= ttl_us:
+            continue
+        versions = [(us(p["update_ts"]), i, p["type"]) for i, p in enumerate(platforms)
+                    if p["platform"] == o["platform"] and us(p["update_ts"]) <= emit]
+        out[o["line_no"]] = (max(versions)[2], emit)
+    return out
