@@ -35,6 +35,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
+                 target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Sizing for a cluster run over ``input_bytes`` of input.
+
+    Shuffle partitions start at roughly one per ``target_partition_bytes`` of
+    input (at least two waves of the cluster's cores); adaptive execution then
+    coalesces small ones and splits skewed ones, so the start value only has
+    to be large enough that no partition spills heavily.  Scan splits stay at
+    the default 128 MB, which keeps scan tasks small on wide clusters.
+    """
+    cores = executor_cores * executors
+    parts = max(2 * cores, input_bytes // target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(int(parts)),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 * 1024 * 1024),
+    }
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone; all times in the data are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
