@@ -69,7 +69,9 @@ def replication_records(log: DataFrame) -> DataFrame:
                                    F.lit(None).cast(n.schema["_img"].dataType).alias("b"), F.col("_img").alias("a"))))
             .otherwise(F.array(F.struct(F.lit(0).alias("seq"), F.lit("d").alias("rop"), F.col("_before").alias("b"),
                                         F.lit(None).cast(n.schema["_img"].dataType).alias("a")))))
-    x = n.select("pos", KEY, F.explode(recs).alias("r"))
+    # Rows tagged 's' are the replica's state before this log: they provide
+    # before-images but publish nothing themselves.
+    x = n.where(F.col("op") != "s").select("pos", KEY, F.explode(recs).alias("r"))
     return x.select("pos", F.col("r.seq").alias("seq"), F.col("r.rop").alias("op"), KEY,
                     debezium_records(F.col("r.b"), F.col("r.a"), F.col("r.rop")).alias("value"))
 

@@ -326,17 +326,19 @@ def dispatch_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ lateness
-def classified_payments(spark: SparkSession, base_dir: str, size: str = "10 seconds",
-                        delay_s: int = 0, lateness_s: int = 2, block_s: int = 60) -> DataFrame:
+def classify_payments(p: DataFrame, size: str = "10 seconds", delay_s: int = 0, lateness_s: int = 2,
+                      block_s: int = 60, carry_max=None) -> DataFrame:
     """Payments with their event-time window and lateness class.
 
-    ``wm`` is the largest paytime over all earlier lines minus ``delay``; a
-    row is on time when ``wm`` is before its window end, accepted late within
+    ``wm`` is the largest paytime over all earlier lines (and ``carry_max``,
+    the largest of earlier input not in ``p``) minus ``delay``; a row is on
+    time when ``wm`` is before its window end, accepted late within
     ``lateness`` after it, dropped beyond.  The prefix maximum is computed per
     block of arrival time with a carry-in, never as one global window.
     """
-    p = payment_lines_ingest(spark, base_dir)
     p = prefix_max_before(p, ["line_no"], time_block("arrival_ts", block_s), "paytime", "_max_before")
+    if carry_max is not None:
+        p = p.withColumn("_max_before", F.greatest("_max_before", F.lit(carry_max).cast("timestamp")))
     wm = F.col("_max_before") - F.expr(f"interval {delay_s} seconds")
     w = F.window("paytime", size)
     p = p.withColumn("window_start", w["start"]).withColumn("window_end", w["end"])
@@ -347,6 +349,10 @@ def classified_payments(spark: SparkSession, base_dir: str, size: str = "10 seco
     return p.withColumn("lateness", cls).drop("_max_before")
 
 
+def classified_payments(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
+    return classify_payments(payment_lines_ingest(spark, base_dir), **kw)
+
+
 def payment_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment rows that came too late for their window."""
     c = classified_payments(spark, base_dir).where(F.col("lateness") == "dropped")
