@@ -130,22 +130,29 @@ def effective_rows_from(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     return j.where("placed").join(refunded, "order_code", "left_anti").select(*JOIN_COLUMNS)
 
 
+REPORT_COLUMNS = ["rowkey", "province", "city", "order_pay_amt", "order_received_amt", "order_cnt", "eff_pay_amt",
+                  "eff_actual_amt", "eff_order_cnt", "cntn_cus_qty", "rfnd_cus_qty", "cus_qty"]
+SALES_COLUMNS = ["province", "city", "order_pay_amt", "order_received_amt", "order_cnt", "eff_pay_amt",
+                 "eff_actual_amt", "eff_order_cnt"]
+CUSTOMER_COLUMNS = ["province", "city", "cntn_cus_qty", "rfnd_cus_qty", "cus_qty"]
+
+
 def area_report_from(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Sales and customer columns per area with a serving row key.
+    """Sales and customer columns per area under a serving row key.
 
-    The two halves are computed by separate writers in the serving job; here
-    they are joined on the area with null-safe equality.
+    Two writers fill the same rows: the sales writer sets its columns and the
+    customer writer its own.  Rows are matched on the area itself (nulls
+    equal) because ``rowkey`` (province and city joined by '_', null parts
+    left out) can coincide for different areas.  Both halves cover exactly
+    the areas with a placed row, so the result holds no other areas.
     """
     from ordertide.functions.shaping import row_key
-    sales = area_sales_from(orders, statuses)
-    cust = area_customers_from(orders, statuses).withColumnsRenamed(
-        {"province": "c_province", "city": "c_city"})
-    cond = (sales.province.eqNullSafe(cust.c_province) & sales.city.eqNullSafe(cust.c_city))
-    both = sales.join(cust, cond, "left").drop("c_province", "c_city")
-    return both.select(row_key("province", "city").alias("rowkey"), *[
-        c for c in ["province", "city", "order_pay_amt", "order_received_amt", "order_cnt",
-                    "eff_pay_amt", "eff_actual_amt", "eff_order_cnt", "cntn_cus_qty",
-                    "rfnd_cus_qty", "cus_qty"]])
+    from ordertide.sinks.serving import upsert_columns
+    area = ["province", "city"]
+    sales = area_sales_from(orders, statuses).withColumn("rowkey", row_key("province", "city"))
+    cust = area_customers_from(orders, statuses).withColumn("rowkey", row_key("province", "city"))
+    after_sales = upsert_columns(None, sales, area, ["rowkey"] + SALES_COLUMNS, REPORT_COLUMNS)
+    return upsert_columns(after_sales, cust, area, ["rowkey"] + CUSTOMER_COLUMNS, REPORT_COLUMNS)
 
 
 # -------------------------------------------------------- named jobs

@@ -272,3 +272,9 @@ SELECT '-' AS op, bp AS province, bc AS city, b1 AS order_pay_amt, b2 AS order_r
 UNION ALL
 SELECT '+', ap, ac, a1, a2, a3, a4, a5, a6 FROM d WHERE in_a AND NOT same
 """
+
+AREA_SALES_REPORT_SQL = """
+WITH s AS (""" + AREA_SALES_SQL + """), c AS (""" + AREA_CUSTOMERS_SQL + """)
+SELECT concat_ws('_', s.province, s.city) AS rowkey, s.*, c.cntn_cus_qty, c.rfnd_cus_qty, c.cus_qty
+FROM s JOIN c ON s.province IS NOT DISTINCT FROM c.province AND s.city IS NOT DISTINCT FROM c.city
+"""

@@ -19,6 +19,7 @@ CASES = [
     (orders.order_payment_lead_times, Q.ORDER_PAYMENT_LEAD_TIMES_SQL),
     (orders.order_deadline_flags, Q.ORDER_DEADLINE_FLAGS_SQL),
     (orders.daily_area_report_diff, Q.DAILY_AREA_REPORT_DIFF_SQL),
+    (orders.area_sales_report, Q.AREA_SALES_REPORT_SQL),
 ]
 
 
