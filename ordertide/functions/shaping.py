@@ -16,8 +16,3 @@ def row_key(*parts, sep: str = "_") -> Column:
 def strip_chars(col: Column, chars: str) -> Column:
     """Remove every occurrence of the literal text ``chars``."""
     return F.replace(col, F.lit(chars), F.lit(""))
-
-
-def decimal_text(col: Column) -> Column:
-    """Plain decimal digits of a number (no exponent, no grouping)."""
-    return col.cast("string")

@@ -56,11 +56,6 @@ def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
     }
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone; all times in the data are UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

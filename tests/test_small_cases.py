@@ -188,3 +188,22 @@ def test_calendar_cases(spark):
     assert inc[1] == 29
     shifted = df.select(shift(F.col("s"), "day", 5), shift(F.col("s"), "month", 1)).collect()
     assert shifted[0][0] == dt.datetime(2016, 1, 30) and shifted[2][1] == dt.datetime(2016, 2, 29)
+
+
+def test_filter_then_upsert_case(spark):
+    from ordertide.operators.routing import route, split_routes
+    from ordertide.operators.user import map_batches
+    from ordertide.sinks.serving import apply_upserts
+    orders_df = spark.createDataFrame([(1, 10.0, "JD"), (2, 20.0, "Tmall"), (3, 30.0, "JD"), (4, 40.0, "JD"),
+                                       (4, 50.0, "Tmall"), (5, 1.0, None)], "order_code int, payment double, platform string")
+    routed = split_routes(route(orders_df, [(F.col("platform") == "JD", "jd", None)], "other"), ["jd", "other"])
+    assert routed["other"].count() == 3
+    jd = routed["jd"].select(F.col("order_code").cast("string").alias("rowkey"),
+                             F.col("payment").cast("string").alias("payment"), F.lit(False).alias("_deleted"))
+    table = spark.createDataFrame([("9", "1.0")], "rowkey string, payment string")
+    table = apply_upserts(table, jd, ["rowkey"])
+    table = apply_upserts(table, spark.createDataFrame([("9", None, True)], "rowkey string, payment string, _deleted boolean"),
+                          ["rowkey"])
+    assert sorted(map(tuple, table.collect())) == [("1", "10.0"), ("3", "30.0"), ("4", "40.0")]
+    doubled = map_batches(orders_df, lambda b: b.assign(payment=b.payment * 2), orders_df.schema.simpleString()[7:-1])
+    assert doubled.agg(F.sum("payment")).first()[0] == 302.0
