@@ -111,3 +111,22 @@ def order_type_amount_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     j = latest_amount_status_upsert(spark, base_dir)
     g = j.groupBy("order_type").agg(F.sum("pay_amt").cast("decimal(38,2)").alias("pay_amt"))
     return g.select(F.coalesce(F.col("order_type").cast("string"), F.lit("")).alias("rowkey"), "order_type", "pay_amt")
+
+
+def latest_amount_status_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The joined amount and status codes published as a keyed log: key
+    ``{"order_code"}``, value the row as JSON; a newer version of a key
+    replaces its value."""
+    from ordertide.sinks.topics import upsert_records
+    rows = latest_amount_status_upsert(spark, base_dir).withColumn("op", F.lit("+U"))
+    return upsert_records(rows, ["order_code"], ["order_code", "order_type", "order_status", "handle_type",
+                                                 "pay_amt"]).select("key", "value")
+
+
+def upsert_changelog_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upsert topic's changelog republished as a keyed log: updates carry
+    the new row, deletes a null value (a tombstone)."""
+    from ordertide.sinks.topics import upsert_records
+    ch = upsert_log_ingest(spark, base_dir)
+    return upsert_records(ch, ["order_code"], UPSERT_COLUMNS).select("key", "value", "kafka_partition",
+                                                                       "kafka_offset", "op")

@@ -24,3 +24,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         else:
             casts.append(F.col(f.name))
     return df.select(*casts) if changed else df
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """Headerless delimited files read with a declared schema (no
+    inference); a malformed field becomes null rather than failing the job."""
+    return spark.read.schema(schema).option("sep", sep).option("mode", "PERMISSIVE").csv(path)

@@ -207,3 +207,24 @@ def test_filter_then_upsert_case(spark):
     assert sorted(map(tuple, table.collect())) == [("1", "10.0"), ("3", "30.0"), ("4", "40.0")]
     doubled = map_batches(orders_df, lambda b: b.assign(payment=b.payment * 2), orders_df.schema.simpleString()[7:-1])
     assert doubled.agg(F.sum("payment")).first()[0] == 302.0
+
+
+def test_iterate_until_matches_closed_form(spark):
+    from ordertide.operators.iterate import iterate_until
+    df = spark.createDataFrame([(i, i) for i in range(-2, 26)], "id int, v long")
+    out = iterate_until(df, lambda d: d.withColumn("v", F.col("v") - 1), lambda d: F.col("v") <= 0, 40, 7)
+    got = {r.id: (r.v, r.rounds) for r in out.collect()}
+    assert got == {i: ((i - 1, 1) if i <= 1 else (0, i)) for i in range(-2, 26)}
+
+
+def test_csv_and_keyed_log(spark):
+    from ordertide.sinks.topics import upsert_records
+    from ordertide.sources.tables import read_csv
+    d = tempfile.mkdtemp(prefix="csv-")
+    with open(f"{d}/rates.csv", "w") as f:  # made-up rows for the test
+        f.write("RMB,114,2015-01-01 00:00:00\nUSD,x,2015-01-03 00:00:00\n")
+    rows = read_csv(spark, f"{d}/rates.csv", "currency string, rate decimal(32,2), update_time timestamp").collect()
+    assert [(r.currency, r.rate) for r in rows] == [("RMB", Decimal(114)), ("USD", None)]
+    ch = spark.createDataFrame([("a", 1, "+I"), ("a", 1, "-U"), ("a", 2, "+U"), ("a", 2, "-D")], "k string, v int, op string")
+    log = [(r.key, r.value) for r in upsert_records(ch, ["k"], ["k", "v"]).collect()]
+    assert log == [('{"k":"a"}', '{"k":"a","v":1}'), ('{"k":"a"}', '{"k":"a","v":2}'), ('{"k":"a"}', None)]
