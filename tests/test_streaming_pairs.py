@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ordertide.plans import lines
-from ordertide.streaming.pairs import latest_pairs_stream
+from ordertide.streaming.pairs import enrich_stream, latest_pairs_stream
 
 
 def test_latest_pairs_stream_restart(spark, odd):
@@ -29,10 +29,16 @@ def test_latest_pairs_stream_restart(spark, odd):
         os.utime(f"{live}/socket_lines-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
 
     root = tempfile.mkdtemp(prefix="pairs-")
+    eroot = tempfile.mkdtemp(prefix="enrich-")
     publish(0)
+    enrich_stream(spark, live, eroot, max_files=1)
     latest_pairs_stream(spark, live, root, max_files=1)
     publish(1); publish(2)
     got = latest_pairs_stream(spark, live, root, max_files=1)
+    got_e = enrich_stream(spark, live, eroot, max_files=1)
+    want_e = lines.order_detail_enrich(spark, odd)
+    assert got_e.exceptAll(want_e.select(*got_e.columns)).count() == 0
+    assert want_e.select(*got_e.columns).exceptAll(got_e).count() == 0
     want = lines.order_status_latest_pairs(spark, odd)
     cols = ["order_code", "order_line_no", "status_line_no", "emit_line_no"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
