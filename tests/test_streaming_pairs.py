@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertide.plans import lines
 from ordertide.streaming.pairs import enrich_stream, latest_pairs_stream
+from ordertide.streaming.reminders import reminders_stream
 
 
 def test_latest_pairs_stream_restart(spark, odd):
@@ -30,12 +31,18 @@ def test_latest_pairs_stream_restart(spark, odd):
 
     root = tempfile.mkdtemp(prefix="pairs-")
     eroot = tempfile.mkdtemp(prefix="enrich-")
+    rroot = tempfile.mkdtemp(prefix="remind-split-")
     publish(0)
     enrich_stream(spark, live, eroot, max_files=1)
+    reminders_stream(spark, live, rroot, max_files=1)
     latest_pairs_stream(spark, live, root, max_files=1)
     publish(1); publish(2)
     got = latest_pairs_stream(spark, live, root, max_files=1)
     got_e = enrich_stream(spark, live, eroot, max_files=1)
+    got_r = reminders_stream(spark, live, rroot, max_files=1)
+    want_r = lines.dispatch_reminders(spark, odd)
+    assert got_r.exceptAll(want_r.select(*got_r.columns)).count() == 0
+    assert want_r.select(*got_r.columns).exceptAll(got_r).count() == 0
     want_e = lines.order_detail_enrich(spark, odd)
     assert got_e.exceptAll(want_e.select(*got_e.columns)).count() == 0
     assert want_e.select(*got_e.columns).exceptAll(got_e).count() == 0
@@ -43,3 +50,11 @@ def test_latest_pairs_stream_restart(spark, odd):
     cols = ["order_code", "order_line_no", "status_line_no", "emit_line_no"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_reminders_stream_matches_batch(spark, odd):
+    root = tempfile.mkdtemp(prefix="remind-")
+    got = reminders_stream(spark, odd, root)
+    want = lines.dispatch_reminders(spark, odd)
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert want.select(*got.columns).exceptAll(got).count() == 0
