@@ -16,9 +16,16 @@ from ordertide.session import job_folder
 
 
 def write_serving_table(spark: SparkSession, rows: DataFrame, name: str, path: str | None = None) -> str:
-    """Write ``rows`` (with a ``rowkey`` column) as a serving table; returns its path."""
+    """Write ``rows`` (with a ``rowkey`` column) as a serving table; returns its path.
+
+    A keyed store holds one value per key, so rows that share a key are
+    reduced to one (the largest row, a deterministic choice) before writing.
+    """
     target = path or job_folder(spark, name)
-    rows.write.mode("overwrite").parquet(target)
+    value_cols = [c for c in rows.columns if c != "rowkey"]
+    one = (rows.groupBy("rowkey").agg(F.max(F.struct(*value_cols)).alias("_v"))
+           .select("rowkey", *[F.col("_v." + c).alias(c) for c in value_cols]))
+    one.write.mode("overwrite").parquet(target)
     return target
 
 
