@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the socket-feed jobs, used as test
+"""Oracle SQL (DuckDB dialect) for the socket-feed jobs, used as test
 oracles.  Split fields drop trailing empty fields; integers are sign and
 digits only; nothing is trimmed unless the job says so."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the replication, rate and warehouse
+"""Oracle SQL (DuckDB dialect) for the replication, rate and warehouse
 jobs, used as test oracles."""
 
 _CHANGES = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order reports, used as test oracles.
+"""Oracle SQL (DuckDB dialect) for the order reports, used as test oracles.
 
 Written in a different shape from the Spark plans: redeliveries are removed
 with NOT EXISTS, the last change per key with ROW_NUMBER, refunds with a

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the JSON-topic jobs, used as oracles."""
+"""Oracle SQL (DuckDB dialect) for the JSON-topic jobs, used as oracles."""
 
 _OBJ = "json_valid({v}) AND json_type({v}) = 'OBJECT'"
 
