@@ -79,7 +79,7 @@ def user_score_changelog_sync(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pay_time_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mixed payment-time text cleaned into typed forms and a validity flag."""
-    pay = L.channel(socket_lines(spark, base_dir), "payment").withColumn("_f", L.fields(F.col("line")))
+    pay = L.channel(socket_lines(spark, base_dir), "payment").withColumn("_f", F.split(F.col("line"), ",", -1))
     pay = pay.where(F.size("_f") >= 3).withColumn("raw_text", F.trim(F.get(F.col("_f"), 2)))
     cols = L.normalize_times(F.col("raw_text"))
     return pay.select("line_no", "raw_text", *[c.alias(n) for n, c in cols.items()])

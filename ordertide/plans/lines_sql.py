@@ -49,7 +49,9 @@ SELECT * FROM (
 """
 
 PAY_TIME_NORMALIZE_SQL = f"""
-WITH p AS (SELECT line_no, trim(f[3]) AS raw_text FROM {_fields('payment')} WHERE len(f) >= 3),
+WITH p AS (SELECT line_no, trim(f[3]) AS raw_text
+           FROM (SELECT line_no, string_split(line, ',') AS f FROM socket_lines WHERE channel = 'payment')
+           WHERE len(f) >= 3),
 t AS (SELECT *, coalesce(
         CASE WHEN regexp_full_match(raw_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
              THEN try_strptime(raw_text, '%Y-%m-%d %H:%M:%S') END,
@@ -67,7 +69,7 @@ _KEYED = f"""(SELECT line_no, arrival_ts, trim(f[1]) AS key, f[2] AS v FROM {_fi
 KEYED_VALUE_WINDOW_AVERAGE_SQL = f"""
 SELECT key, time_bucket(INTERVAL 20 SECOND, arrival_ts) AS window_start,
        time_bucket(INTERVAL 20 SECOND, arrival_ts) + INTERVAL 20 SECOND AS window_end,
-       avg({_int('trim(v)', '0', 'BIGINT')}) AS avg_value
+       avg({_int('v', '0', 'BIGINT')}) AS avg_value
 FROM {_KEYED} GROUP BY 1, 2, 3
 """
 
@@ -78,7 +80,7 @@ FROM ({KEYED_VALUE_WINDOW_AVERAGE_SQL})
 """
 
 COUNTDOWN_ITERATION_SQL = f"""
-WITH RECURSIVE v AS (SELECT line_no, {_int('trim(v)', None, 'BIGINT')} AS start_value FROM {_KEYED}),
+WITH RECURSIVE v AS (SELECT line_no, {_int('v', None, 'BIGINT')} AS start_value FROM {_KEYED}),
 loop AS (SELECT line_no, start_value, start_value - 1 AS cur, 1 AS rounds FROM v WHERE start_value IS NOT NULL
          UNION ALL
          SELECT line_no, start_value, cur - 1, rounds + 1 FROM loop WHERE cur > 0)

@@ -95,11 +95,11 @@ def parse_payments(lines: DataFrame):
 
 
 def parse_keyed_values(lines: DataFrame):
-    """``key,value`` lines: key trimmed, value a long integer (else 0)."""
+    """``key,value`` lines: key trimmed, value a long integer as given (else 0)."""
     ok, bad = _split(channel(lines, "keyed_value"), 2)
     return ok.select("line_no", "arrival_ts", F.trim(part(0)).alias("key"),
-                     int_or(F.trim(part(1)), 0, "bigint").alias("value"),
-                     int_or(F.trim(part(1)), None, "bigint").alias("value_or_null")), bad
+                     int_or(part(1), 0, "bigint").alias("value"),
+                     int_or(part(1), None, "bigint").alias("value_or_null")), bad
 
 
 def parse_changelog_text(lines: DataFrame, name: str = "user_score", sep: str = "|"):

@@ -228,3 +228,13 @@ def test_csv_and_keyed_log(spark):
     ch = spark.createDataFrame([("a", 1, "+I"), ("a", 1, "-U"), ("a", 2, "+U"), ("a", 2, "-D")], "k string, v int, op string")
     log = [(r.key, r.value) for r in upsert_records(ch, ["k"], ["k", "v"]).collect()]
     assert log == [('{"k":"a"}', '{"k":"a","v":1}'), ('{"k":"a"}', '{"k":"a","v":2}'), ('{"k":"a"}', None)]
+
+
+def test_overwrite_twice_keeps_exactly_the_input(spark, odd):
+    from ordertide.plans import warehouse
+    src = warehouse.warehouse_orders(spark, odd)
+    target = tempfile.mkdtemp(prefix="overwrite-") + "/t"
+    spark.createDataFrame([("x", 1.0, "old", "2000-01-01")], warehouse.SCHEMA).write.parquet(target)
+    warehouse.overwrite_table(spark, src, target)
+    again = warehouse.overwrite_table(spark, src, target)
+    assert again.exceptAll(src).count() == 0 and src.exceptAll(again).count() == 0
