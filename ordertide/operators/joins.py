@@ -196,13 +196,15 @@ def stale_pair_filter(left: DataFrame, right: DataFrame, key: str, l_ts: str, r_
 
     The decision is sequential per key, so each key's lines (not its m x n
     joined rows) are scanned in order inside a pandas batch, generating only
-    the kept pairs:
-    within one arrival the kept partners are the prefix-maximum records of the
-    other side above the current threshold, found with numpy.  Both inputs
+    the kept pairs.  Within one arrival the kept partners are the other
+    side's prefix-maximum records at or above the current threshold; records
+    never decrease, so they are a suffix found by binary search, and a key
+    with n lines costs O(n log n) plus its output.  Both inputs
     need ``line_no``, ``arrival_ts`` and the timestamp column; a null
     timestamp counts as 0.  Returns ``(key, l_line_no, r_line_no)``.
     """
-    import numpy as np
+    import bisect
+
     import pandas as pd
 
     l = left.select(F.col(key), F.lit("L").alias("side"), "line_no",
@@ -212,36 +214,38 @@ def stale_pair_filter(left: DataFrame, right: DataFrame, key: str, l_ts: str, r_
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         k = pdf[key].iloc[0]
-        seen = {"L": ([], []), "R": ([], [])}  # line numbers and values per side, in order
+        # Per side: the prefix-maximum records (lines whose value is at least
+        # every earlier value of that side), kept in arrival order, so their
+        # values never decrease; plus the side's maximum.
+        rec_lines = {"L": [], "R": []}
+        rec_vals = {"L": [], "R": []}
+        top = {"L": None, "R": None}
         state = None  # (K_L, K_R, set_time)
         out_l, out_r = [], []
         for side, line, t, v in zip(pdf["side"], pdf["line_no"], pdf["t"], pdf["v"]):
             other = "R" if side == "L" else "L"
-            o_lines, o_vals = seen[other]
             if state is not None and t >= state[2] + ttl_us:
                 state = None
-            if o_lines:
-                vals = np.asarray(o_vals, dtype=np.int64)
+            if rec_lines[other]:
                 if state is None:
-                    k_self, k_other = np.iinfo(np.int64).min, np.iinfo(np.int64).min
+                    start = 0
                 else:
                     k_self = state[0] if side == "L" else state[1]
                     k_other = state[1] if side == "L" else state[0]
-                if v >= k_self:
-                    prior = np.concatenate(([np.iinfo(np.int64).min], np.maximum.accumulate(vals)[:-1]))
-                    keep = vals >= np.maximum(prior, k_other)
-                    if keep.any():
-                        idx = np.nonzero(keep)[0]
-                        partners = np.asarray(o_lines, dtype=np.int64)[idx]
-                        top = int(vals[idx].max())
-                        if side == "L":
-                            out_l.extend([line] * len(idx)); out_r.extend(partners.tolist())
-                            state = (v, top, t)
-                        else:
-                            out_r.extend([line] * len(idx)); out_l.extend(partners.tolist())
-                            state = (top, v, t)
-            seen[side][0].append(line)
-            seen[side][1].append(v)
+                    # Kept partners: records at or above the threshold, a suffix.
+                    start = bisect.bisect_left(rec_vals[other], k_other) if v >= k_self else None
+                if start is not None and start < len(rec_lines[other]):
+                    partners = rec_lines[other][start:]
+                    if side == "L":
+                        out_l.extend([line] * len(partners)); out_r.extend(partners)
+                        state = (v, top[other], t)
+                    else:
+                        out_r.extend([line] * len(partners)); out_l.extend(partners)
+                        state = (top[other], v, t)
+            if top[side] is None or v >= top[side]:
+                rec_lines[side].append(line)
+                rec_vals[side].append(v)
+                top[side] = v
         return pd.DataFrame({key: [k] * len(out_l), "l_line_no": out_l, "r_line_no": out_r})
 
     from ordertide.operators.sequence import map_sorted_groups

@@ -238,3 +238,44 @@ def test_overwrite_twice_keeps_exactly_the_input(spark, odd):
     warehouse.overwrite_table(spark, src, target)
     again = warehouse.overwrite_table(spark, src, target)
     assert again.exceptAll(src).count() == 0 and src.exceptAll(again).count() == 0
+
+
+def test_stale_pairs_random_against_model(spark):
+    import random
+    from tests import models
+    rng = random.Random(7)
+    left_rows, right_rows = [], []
+    t = T0
+    for line in range(1, 400):
+        t = t + dt.timedelta(hours=rng.choice([0, 1, 3, 30]))  # some gaps exceed the one-day lapse
+        k = rng.choice([1, 1, 1, 2, 3])
+        v = rng.choice([None, 1, 2, 2, 3, 5, 5, 8])  # made-up values with many ties and nulls
+        (left_rows if rng.random() < 0.55 else right_rows).append((k, line, t, v))
+    left = spark.createDataFrame(left_rows, "order_code int, line_no long, arrival_ts timestamp, timestamp1 long")
+    right = spark.createDataFrame(right_rows, "order_code int, line_no long, arrival_ts timestamp, timestamp2 long")
+    got = {(r.order_code, r.l_line_no, r.r_line_no)
+           for r in stale_pair_filter(left, right, "order_code", "timestamp1", "timestamp2").collect()}
+    o = [dict(order_code=k, line_no=n, arrival_ts=a, timestamp1=v) for k, n, a, v in left_rows]
+    s = [dict(order_code=k, line_no=n, arrival_ts=a, timestamp2=v) for k, n, a, v in right_rows]
+    assert got == models.stale_pairs(o, s)
+
+
+def test_latest_pairs_random_against_model(spark):
+    import random
+    from ordertide.operators.joins import latest_pairs
+    from ordertide.operators.sequence import time_block
+    from tests import models
+    rng = random.Random(11)
+    rows, o, s = [], [], []
+    t = T0
+    for line in range(1, 500):
+        t = t + dt.timedelta(hours=rng.choice([0, 1, 5, 23, 30]))  # gaps around the one-day expiry
+        k = rng.choice([1, 1, 2, 3])
+        side = "L" if rng.random() < 0.5 else "R"
+        rows.append((k, side, line, t))
+        (o if side == "L" else s).append(dict(order_code=k, line_no=line, arrival_ts=t))
+    df = spark.createDataFrame(rows, "order_code int, side string, line_no long, ts timestamp").withColumn(
+        "payload", F.struct(F.col("line_no").alias("n")))
+    got = {(r.order_code, r.l_line_no, r.r_line_no, r.emit_line_no)
+           for r in latest_pairs(df, ["order_code"], time_block("ts", 7 * 3600)).collect()}
+    assert got == models.latest_pairs(o, s)
