@@ -134,3 +134,97 @@ SELECT line_no, CASE WHEN send_time = 2 THEN 'is_send' ELSE 'no_send' END AS rou
        dispatch_time, send_time, num
 FROM ({DISPATCH_LINES_INGEST_SQL})
 """
+
+# Payments with the largest paytime among earlier lines (a global window is
+# fine for an oracle) and their lateness class.
+_CLASSIFIED = f"""
+WITH p AS ({PAYMENT_LINES_INGEST_SQL}),
+m AS (SELECT *, max(paytime) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm,
+             time_bucket(INTERVAL 10 SECOND, paytime) AS window_start FROM p),
+c AS (SELECT *, window_start + INTERVAL 10 SECOND AS window_end,
+             CASE WHEN wm IS NULL OR wm < window_start + INTERVAL 10 SECOND THEN 'on_time'
+                  WHEN wm < window_start + INTERVAL 12 SECOND THEN 'late_accepted' ELSE 'dropped' END AS lateness
+      FROM m)
+"""
+
+PAYMENT_LATE_ROWS_SQL = _CLASSIFIED + """
+SELECT line_no, id, payment, paytime, window_start FROM c WHERE lateness = 'dropped'
+"""
+
+PAYMENT_WINDOW_FINAL_TOTALS_SQL = _CLASSIFIED + """
+SELECT id, window_start, window_end, sum(payment) AS payment_total FROM c WHERE lateness <> 'dropped'
+GROUP BY id, window_start, window_end
+"""
+
+PAYMENT_WINDOW_LATENESS_SQL = _CLASSIFIED + """,
+w AS (SELECT id, window_start, window_end, sum(payment) FILTER (WHERE lateness = 'on_time') AS on_sum,
+             count(*) FILTER (WHERE lateness = 'on_time') AS on_cnt
+      FROM c WHERE lateness <> 'dropped' GROUP BY 1, 2, 3),
+f AS (
+  SELECT id, window_start, window_end, 0 AS fire_no, on_sum AS payment_sum FROM w WHERE on_cnt > 0
+  UNION ALL
+  SELECT c.id, c.window_start, c.window_end,
+         CAST((w.on_cnt > 0)::INTEGER + row_number() OVER (PARTITION BY c.id, c.window_start ORDER BY c.line_no) - 1
+              AS INTEGER),
+         coalesce(w.on_sum, 0) + sum(c.payment) OVER (PARTITION BY c.id, c.window_start ORDER BY c.line_no)
+  FROM c JOIN w ON c.id = w.id AND c.window_start = w.window_start WHERE c.lateness = 'late_accepted')
+SELECT id, window_start, window_end, CAST(fire_no AS INTEGER) AS fire_no, payment_sum,
+       '[' || strftime(window_start, '%Y-%m-%d %H:%M:%S.%g') || '-' || strftime(window_end, '%Y-%m-%d %H:%M:%S.%g')
+       || ') : ' || id AS label
+FROM f
+"""
+
+_STARTS = f"""
+WITH d AS ({DISPATCH_LINES_INGEST_SQL}),
+n AS (SELECT *, min(CASE WHEN send_time <> 1 THEN line_no END)
+                  OVER (PARTITION BY logistics_order_code ORDER BY line_no
+                        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS end_line FROM d),
+s AS (SELECT n.*, e.arrival_ts AS end_ts FROM n LEFT JOIN d e ON e.line_no = n.end_line WHERE n.send_time = 1)
+"""
+
+DISPATCH_SHIP_MATCH_SQL = _STARTS + """
+SELECT logistics_order_code, line_no AS start_line_no, end_line AS end_line_no, dispatch_time,
+       epoch_ms(end_ts) - epoch_ms(arrival_ts) AS gap_ms
+FROM s WHERE end_ts IS NOT NULL AND end_ts - arrival_ts < INTERVAL 10 SECOND
+"""
+
+DISPATCH_SHIP_TIMEOUTS_SQL = _STARTS + """
+SELECT logistics_order_code, line_no AS start_line_no, dispatch_time, arrival_ts + INTERVAL 10 SECOND AS timeout_ts
+FROM s WHERE end_ts IS NULL OR end_ts - arrival_ts >= INTERVAL 10 SECOND
+"""
+
+ORDER_DETAIL_ENRICH_SQL = f"""
+WITH o AS ({ORDER_LINES_INGEST_SQL}), s AS ({STATUS_LINES_INGEST_SQL}),
+b AS (SELECT o.*, s.line_no AS s_line, s.arrival_ts AS s_ts, s.pay_time, s.handle_type, s.timestamp2
+      FROM o ASOF LEFT JOIN s ON o.order_code = s.order_code AND o.line_no > s.line_no),
+f AS (SELECT o.line_no, s.line_no AS s_line, s.arrival_ts AS s_ts, s.pay_time, s.handle_type, s.timestamp2
+      FROM o ASOF LEFT JOIN s ON o.order_code = s.order_code AND o.line_no < s.line_no),
+x AS (SELECT b.*, f.s_line AS f_line, f.s_ts AS f_ts, f.pay_time AS f_pay_time, f.handle_type AS f_handle,
+             f.timestamp2 AS f_ts2,
+             b.s_line IS NOT NULL AND b.arrival_ts - b.s_ts < INTERVAL 5 MINUTE AS back,
+             f.s_line IS NOT NULL AND f.s_ts - b.arrival_ts < INTERVAL 5 MINUTE AS fwd
+      FROM b JOIN f ON b.line_no = f.line_no)
+SELECT order_code, line_no AS order_line_no,
+       CASE WHEN back THEN s_line ELSE f_line END AS status_line_no,
+       CASE WHEN back THEN line_no ELSE f_line END AS emit_line_no,
+       payment, platform,
+       CASE WHEN back THEN pay_time ELSE f_pay_time END AS pay_time,
+       CASE WHEN back THEN handle_type ELSE f_handle END AS handle_type,
+       timestamp1, CASE WHEN back THEN timestamp2 ELSE f_ts2 END AS timestamp2
+FROM x WHERE back OR fwd
+"""
+
+PLATFORM_TYPE_ENRICH_SQL = f"""
+WITH o AS ({ORDER_LINES_INGEST_SQL}),
+p AS (SELECT *, row_number() OVER () AS file_pos FROM platforms),
+first AS (SELECT platform, min(update_ts) AS f FROM p GROUP BY platform),
+e AS (SELECT o.*, CASE WHEN first.f <= o.arrival_ts THEN o.arrival_ts
+                       ELSE o.arrival_ts + to_microseconds(CAST(10000000 * ceil(
+                              (epoch_us(first.f) - epoch_us(o.arrival_ts)) / 10000000.0) AS BIGINT)) END AS emit_ts
+      FROM o JOIN first ON o.platform = first.platform),
+ok AS (SELECT * FROM e WHERE emit_ts - arrival_ts < INTERVAL 10 MINUTE),
+v AS (SELECT ok.line_no, p.type, row_number() OVER (PARTITION BY ok.line_no ORDER BY p.update_ts DESC, p.file_pos DESC) AS rn
+      FROM ok JOIN p ON p.platform = ok.platform AND p.update_ts <= ok.emit_ts)
+SELECT ok.line_no, ok.order_code, ok.payment, ok.platform, v.type, ok.emit_ts
+FROM ok JOIN v ON ok.line_no = v.line_no AND v.rn = 1
+"""

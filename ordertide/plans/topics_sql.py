@@ -83,3 +83,20 @@ SELECT coalesce(CAST(order_type AS VARCHAR), '') AS rowkey, order_type,
        CAST(sum(pay_amt) AS DECIMAL(38,2)) AS pay_amt
 FROM ({LATEST_AMOUNT_STATUS_UPSERT_SQL}) GROUP BY order_type
 """
+
+ORDER_LOG_PARTITION_LOAD_SQL = """
+SELECT user_id, order_amount, strftime(log_ts, '%Y-%m-%d') AS dt, strftime(log_ts, '%H') AS hr,
+       strftime(log_ts, '%M') AS mm
+FROM (""" + ORDER_LOG_INGEST_SQL + """) WHERE log_ts IS NOT NULL
+"""
+
+ORDER_LOG_READY_PARTITIONS_SQL = """
+WITH l AS (""" + ORDER_LOG_INGEST_SQL + """),
+wm AS (SELECT max(log_ts) - INTERVAL 5 SECOND AS w FROM l),
+g AS (SELECT strftime(log_ts, '%Y-%m-%d') AS dt, strftime(log_ts, '%H') AS hr, strftime(log_ts, '%M') AS mm,
+             count(*) AS row_cnt FROM l WHERE log_ts IS NOT NULL GROUP BY 1, 2, 3)
+SELECT dt, hr, mm, strptime(dt || ' ' || hr || ':' || mm || ':00', '%Y-%m-%d %H:%M:%S') AS partition_time, row_cnt,
+       coalesce(strptime(dt || ' ' || hr || ':' || mm || ':00', '%Y-%m-%d %H:%M:%S') <= (SELECT w FROM wm), false)
+         AS committed
+FROM g
+"""
