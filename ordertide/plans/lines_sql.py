@@ -228,3 +228,30 @@ v AS (SELECT ok.line_no, p.type, row_number() OVER (PARTITION BY ok.line_no ORDE
 SELECT ok.line_no, ok.order_code, ok.payment, ok.platform, v.type, ok.emit_ts
 FROM ok JOIN v ON ok.line_no = v.line_no AND v.rn = 1
 """
+
+ORDER_RUNNING_PAYMENT_SQL = f"""
+SELECT order_code, order_line_no,
+       sum(CAST(payment AS DOUBLE)) OVER (PARTITION BY order_code ORDER BY emit_line_no, order_line_no
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_payment
+FROM ({ORDER_DETAIL_ENRICH_SQL})
+"""
+
+PLATFORM_RUNNING_TOTAL_SQL = f"""
+SELECT platform, order_line_no,
+       sum(CAST(payment AS DOUBLE)) OVER (PARTITION BY platform ORDER BY emit_line_no, order_line_no
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS platform_total
+FROM ({ORDER_DETAIL_ENRICH_SQL})
+"""
+
+ORDER_RUNNING_EXTREMES_SQL = f"""
+WITH e AS ({ORDER_DETAIL_ENRICH_SQL})
+SELECT order_code, order_line_no,
+       max(payment) OVER (PARTITION BY order_code ORDER BY emit_line_no, order_line_no
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_payment,
+       (SELECT e2.order_line_no FROM e e2
+        WHERE e2.order_code = e.order_code
+          AND (e2.emit_line_no < e.emit_line_no
+               OR (e2.emit_line_no = e.emit_line_no AND e2.order_line_no <= e.order_line_no))
+        ORDER BY e2.payment, e2.emit_line_no, e2.order_line_no LIMIT 1) AS min_order_line_no
+FROM e
+"""

@@ -278,3 +278,8 @@ WITH s AS (""" + AREA_SALES_SQL + """), c AS (""" + AREA_CUSTOMERS_SQL + """)
 SELECT concat_ws('_', s.province, s.city) AS rowkey, s.*, c.cntn_cus_qty, c.rfnd_cus_qty, c.cus_qty
 FROM s JOIN c ON s.province IS NOT DISTINCT FROM c.province AND s.city IS NOT DISTINCT FROM c.city
 """
+
+KEYED_TABLE_SCAN_SQL = """
+SELECT rowkey, CAST(cus_qty AS VARCHAR) AS cus_qty, province, city
+FROM (""" + AREA_SALES_REPORT_SQL + """) WHERE province IS NOT NULL AND city IS NOT NULL
+"""

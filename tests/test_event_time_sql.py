@@ -14,6 +14,9 @@ CASES = [
     (lines.dispatch_ship_timeouts, LQ.DISPATCH_SHIP_TIMEOUTS_SQL),
     (lines.order_detail_enrich, LQ.ORDER_DETAIL_ENRICH_SQL),
     (lines.platform_type_enrich, LQ.PLATFORM_TYPE_ENRICH_SQL),
+    (lines.order_running_payment, LQ.ORDER_RUNNING_PAYMENT_SQL),
+    (lines.platform_running_total, LQ.PLATFORM_RUNNING_TOTAL_SQL),
+    (lines.order_running_extremes, LQ.ORDER_RUNNING_EXTREMES_SQL),
 ]
 
 
@@ -29,3 +32,8 @@ def test_matches_sql(spark, request, folder, job, sql):
                          ids=["partition_load", "ready_partitions"])
 def test_log_load_matches_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_keyed_scan_matches_sql(spark, sf01):
+    from ordertide.plans import orders, orders_sql
+    assert_same(orders.keyed_table_scan(spark, sf01), duck(sf01), orders_sql.KEYED_TABLE_SCAN_SQL)
