@@ -161,7 +161,8 @@ def buffered_enrich(rows: DataFrame, key: list[str], block: Column, ttl_us: int)
 
 # ------------------------------------------------ late-dimension enrich
 def dimension_enrich(facts: DataFrame, dim: DataFrame, key: str, fact_ts: str, dim_ts: str,
-                     tiebreak: list[str], values: list[str], retry_us: int, ttl_us: int):
+                     tiebreak: list[str], values: list[str], retry_us: int, ttl_us: int,
+                     broadcast_rows: int = 2_000_000):
     """Look up a changing dimension that may arrive after the facts.
 
     A fact at ``t`` whose key first appears at ``f`` is emitted at ``t`` when
@@ -174,6 +175,10 @@ def dimension_enrich(facts: DataFrame, dim: DataFrame, key: str, fact_ts: str, d
     t = _us(F.col(fact_ts))
     f = _us(F.col("_first"))
     wait = F.when(f <= t, F.lit(0)).otherwise(F.ceil((f - t) / F.lit(retry_us)) * F.lit(retry_us))
+    # One row per dimension key: broadcast when its count is proven small, so
+    # facts are never shuffled by a key with few distinct values.
+    if first_seen.count() <= broadcast_rows:
+        first_seen = F.broadcast(first_seen)
     with_first = facts.join(first_seen, key, "left")
     emit_us = t + wait
     ok = F.col("_first").isNotNull() & (emit_us - t < ttl_us)
