@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordertide.plans import lines, lines_sql as LQ, topics, topics_sql as TQ
+from ordertide.plans import lines, lines_sql as LQ, topics_sql as TQ
 from ordertide.streaming import loads
 from tests.oracle import assert_same, duck
 

@@ -6,7 +6,6 @@ import json
 from decimal import Decimal
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from ordertide.functions.calendar import day_range, elapsed, shift
