@@ -112,6 +112,7 @@ class AreaReportJob:
     def __init__(self, spark: SparkSession, root: str):
         self.rep = OrderReplica(spark, root)
         self.serving = VersionedTable(spark, f"{root}/area_serving")
+        self.changes = BatchLog(spark, f"{root}/area_changes")
         self.spark = spark
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -127,6 +128,17 @@ class AreaReportJob:
         kept = _null_safe_semi(old, areas, self.KEY, "left_anti") if old is not None else None
         new = fresh if kept is None else kept.unionByName(fresh)
         self.serving.write(new, batch_id)
+        # The batch's serving changes: refreshed areas as upserts, areas that
+        # lost their last placed row as deletes.
+        fresh = self.serving.read().join(areas.select(*[F.col(c).alias("_a_" + c) for c in self.KEY]),
+                                         F.col("province").eqNullSafe(F.col("_a_province"))
+                                         & F.col("city").eqNullSafe(F.col("_a_city")), "left_semi")
+        gone = _null_safe_semi(areas, fresh, self.KEY, "left_anti")
+        upserts = fresh.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit("upsert").alias("op"),
+                               *P.REPORT_COLUMNS)
+        deletes = gone.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit("delete").alias("op"),
+                              *[F.col(c) if c in self.KEY else F.lit(None).alias(c) for c in P.REPORT_COLUMNS])
+        self.changes.write(upserts.unionByName(deletes, allowMissingColumns=True), batch_id)
 
 
 def area_report_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
@@ -186,3 +198,14 @@ def shop_top_two_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily top-2 paid orders per shop kept current from the change stream."""
     from ordertide.session import job_folder
     return shop_top_two_stream(spark, base_dir, job_folder(spark, "shop_top_two"))
+
+
+def area_report_changelog(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+    """Serving-table changes of the streamed area report, per micro-batch:
+    an upsert for every refreshed area and a delete for every area that lost
+    its last placed row."""
+    from ordertide.session import job_folder
+    root = job_folder(spark, "area_changes")
+    job = AreaReportJob(spark, root)
+    _run(spark, base_dir, root, job, max_files, 1800)
+    return job.changes.read()

@@ -33,8 +33,12 @@ def split_feed(spark, odd):
             cond = cond & (F.col("kafka_offset") <= bounds[i + 1])
         src.where(cond).coalesce(1).write.parquet(f"{stage}/part{i}")
     def publish(i):
+        dest = f"{live}/canal_messages-{i}.parquet"
+        if os.path.exists(dest):
+            return
         f = [n for n in os.listdir(f"{stage}/part{i}") if n.endswith(".parquet")][0]
-        os.link(f"{stage}/part{i}/{f}", f"{live}/canal_messages-{i}.parquet")
+        os.link(f"{stage}/part{i}/{f}", dest)
+        os.utime(dest, (1_000_000 + i, 1_000_000 + i))
     return live, publish, stage
 
 
@@ -62,3 +66,16 @@ def test_top_two_stream_restart(spark, split_feed, odd):
     rep = S.OrderReplica(spark, root)
     same_rows(rep.current("order"), P.order_current_rows(spark, odd))
     same_rows(rep.current("status"), P.status_current_rows(spark, odd))
+
+
+def test_area_changelog_replays_to_the_report(spark, split_feed, odd):
+    """Applying the published changes in batch order rebuilds the report."""
+    from pyspark.sql import Window
+    live, publish, _ = split_feed
+    for i in range(4):
+        publish(i)
+    ch = S.area_report_changelog(spark, live, max_files=1)
+    w = Window.partitionBy("province", "city").orderBy(F.col("batch_id").desc())
+    last = ch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND op = 'upsert'")
+    want = P.area_sales_report(spark, odd)
+    same_rows(last.select(*want.columns), want)
