@@ -156,6 +156,7 @@ class TopPaidJob:
     def __init__(self, spark: SparkSession, root: str, day: str, n: int):
         self.rep = OrderReplica(spark, root)
         self.serving = VersionedTable(spark, f"{root}/top_serving")
+        self.changes = BatchLog(spark, f"{root}/top_changes")
         self.day, self.n = day, n
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -170,6 +171,18 @@ class TopPaidJob:
         old = self.serving.read(before=batch_id)
         kept = _null_safe_semi(old, shops, ["shop_code"], "left_anti") if old is not None else None
         self.serving.write(fresh if kept is None else kept.unionByName(fresh), batch_id)
+        # Serving changes: current ranks of touched shops, and ranks that no
+        # longer exist (a shop with fewer candidates than before).
+        now = _null_safe_semi(self.serving.read(), shops, ["shop_code"])
+        before = _null_safe_semi(old, shops, ["shop_code"]) if old is not None else now.limit(0)
+        gone = _null_safe_semi(before.select("shop_code", "rank_no"), now, ["shop_code", "rank_no"], "left_anti")
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        self.changes.write(now.select(tag, F.lit("upsert").alias("op"), "shop_code", "rank_no", "order_code",
+                                      "order_pay_amt")
+                           .unionByName(gone.select(tag, F.lit("delete").alias("op"), "shop_code", "rank_no",
+                                                    F.lit(None).cast("string").alias("order_code"),
+                                                    F.lit(None).cast("decimal(20,2)").alias("order_pay_amt"))),
+                           batch_id)
 
 
 def shop_top_two_stream(spark: SparkSession, base_dir: str, root: str, day: str = "2026-03-15", n: int = 2,
@@ -209,3 +222,14 @@ def area_report_changelog(spark: SparkSession, base_dir: str, max_files: int | N
     job = AreaReportJob(spark, root)
     _run(spark, base_dir, root, job, max_files, 1800)
     return job.changes.read()
+
+
+def shop_top_two_changelog(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+    """Serving-table changes of the streamed daily top-2, per micro-batch:
+    upserts for the current ranks of touched shops, deletes for ranks that
+    no longer exist."""
+    from ordertide.session import job_folder
+    root = job_folder(spark, "top_changes")
+    job = TopPaidJob(spark, root, "2026-03-15", 2)
+    _run(spark, base_dir, root, job, max_files, 1800)
+    return job.changes.read()

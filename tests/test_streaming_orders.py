@@ -79,3 +79,15 @@ def test_area_changelog_replays_to_the_report(spark, split_feed, odd):
     last = ch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND op = 'upsert'")
     want = P.area_sales_report(spark, odd)
     same_rows(last.select(*want.columns), want)
+
+
+def test_top_two_changelog_replays_to_the_table(spark, split_feed, odd):
+    from pyspark.sql import Window
+    live, publish, _ = split_feed
+    for i in range(4):
+        publish(i)
+    ch = S.shop_top_two_changelog(spark, live, max_files=1)
+    w = Window.partitionBy("shop_code", "rank_no").orderBy(F.col("batch_id").desc(), F.col("op").desc())
+    last = ch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1 AND op = 'upsert'")
+    want = P.shop_top_two_daily(spark, odd)
+    same_rows(last.select(*want.columns), want)
