@@ -26,9 +26,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """Create (or reuse) a session with the library's defaults."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    if "spark.sql.warehouse.dir" not in (extra or {}):
+    if master.startswith("local") and "spark.sql.warehouse.dir" not in (extra or {}):
         # Local sessions keep catalog files in a scratch folder of their own
-        # instead of the working directory.
+        # instead of the working directory; clusters use their configured one.
         import tempfile
         conf["spark.sql.warehouse.dir"] = tempfile.mkdtemp(prefix="ordertide-warehouse-")
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
