@@ -278,3 +278,13 @@ def test_latest_pairs_random_against_model(spark):
     got = {(r.order_code, r.l_line_no, r.r_line_no, r.emit_line_no)
            for r in latest_pairs(df, ["order_code"], time_block("ts", 7 * 3600)).collect()}
     assert got == models.latest_pairs(o, s)
+
+
+def test_console_sinks(spark, capsys):
+    from ordertide.sinks.console import console_stream, show_rows
+    df = spark.createDataFrame([(2, "b"), (1, "a")], "k int, v string")
+    show_rows(df, 5, ["k"])
+    printed = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines()]
+    assert printed.index("|1|a|") < printed.index("|2|b|")
+    stream = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    assert console_stream(stream, 3) is not None
