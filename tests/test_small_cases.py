@@ -288,3 +288,27 @@ def test_console_sinks(spark, capsys):
     assert printed.index("|1|a|") < printed.index("|2|b|")
     stream = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     assert console_stream(stream, 3) is not None
+
+
+def test_running_aggregates_hot_key_across_blocks(spark):
+    import random
+    from ordertide.operators.keyed import running_extremes, running_sum
+    from ordertide.operators.sequence import time_block
+    from tests import models
+    rng = random.Random(5)
+    rows, t = [], T0
+    for n in range(1, 600):
+        t = t + dt.timedelta(minutes=rng.choice([1, 7, 45, 130]))
+        k = 1 if rng.random() < 0.6 else rng.choice([2, 3, 4])  # key 1 is hot and spans many hours
+        rows.append((k, n, n, t, float(rng.choice([5, 5, 10, 20, 1, 1]))))
+    df = spark.createDataFrame(rows, "order_code int, emit_line_no long, order_line_no long, emit_ts timestamp, "
+                                     "payment double")
+    block = time_block("emit_ts", 3600)
+    sums = {r.order_line_no: r.s for r in running_sum(df, ["order_code"], ["emit_line_no", "order_line_no"],
+                                                         "payment", "s", block).collect()}
+    ext = {r.order_line_no: (r.mx, r.mn) for r in running_extremes(
+        df, ["order_code"], ["emit_line_no", "order_line_no"], "payment", "order_line_no", "mx", "mn", block).collect()}
+    want = models.running([dict(order_code=k, emit_line_no=e, order_line_no=o, payment=p) for k, e, o, _, p in rows],
+                          "order_code", ["emit_line_no", "order_line_no"], "payment")
+    assert all(abs(sums[k] - want[k][0]) < 1e-9 for k in want)
+    assert all(ext[k] == (want[k][1], want[k][2]) for k in want)
