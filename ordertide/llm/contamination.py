@@ -14,6 +14,7 @@ from itertools import repeat
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ordertide.llm.components import materialise
 from ordertide.llm.texts import text_function
 
 WINDOW = 10
@@ -234,3 +235,22 @@ def without_passages(text: Column | str, passages: Column | str) -> Column:
         F.concat(done["text"], F.substring(text, done["at"] + 1, run["start"] - done["at"])).alias("text")))
     return F.when(F.size(passages) == 0, text).otherwise(
         F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def remove_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", window: int = WINDOW,
+                    most: float = 0.5) -> DataFrame:
+    """``docs`` with passages of test items cut out of their texts.
+
+    A document goes as a whole if more than ``most`` of its words lie in such
+    passages.  Other columns, null texts and texts without a passage stay as
+    they are.
+    """
+    columns = docs.columns
+    for number, automaton in enumerate(automata(items, window=window)):
+        if number:
+            docs = materialise(docs)  # one automaton at a time in a worker
+        found = docs.withColumn("_found", _passage_finder(automaton)(text_col))
+        passages = F.col("_found.passages")
+        found = found.where(words_in(passages) <= most * F.col("_found.n_words"))
+        docs = found.withColumn(text_col, without_passages(F.col(text_col), passages)).select(*columns)
+    return docs

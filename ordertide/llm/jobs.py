@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ordertide.llm import contamination, language, near_duplicates, pseudonyms, quality, tokens
+from ordertide.llm import (chat, contamination, language, licenses, likelihood, near_duplicates, pseudonyms, quality,
+                           tokens, warc)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -54,3 +55,23 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     hit = contamination.words_in("passages")
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """License notices found in every document."""
+    return licenses.find_licenses(_table(spark, base, "documents"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Size and digests of every conversation, read back from its training windows."""
+    return chat.conversation_digests(chat.chat_windows(turns))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document under two models learnt from six sevenths of them."""
+    return likelihood.score_texts(_table(spark, base, "documents"), _held_out(7))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every web page as found in the archives written from the table."""
+    return warc.archive_pages(_table(spark, base, "pages"))
