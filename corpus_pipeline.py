@@ -40,7 +40,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Put linked pseudonyms in place of personal data and credentials."""
     made = docs.withColumn("_made", pseudonyms.pseudonymiser(pseudonyms.session_key(spark))("text"))
-    return made.withColumn("text", F.col("_made.text")).select(*docs.columns)
+    made = made.withColumn("text", F.col("_made.text")).withColumn("n_chars", F.length("text").cast("long"))
+    return made.select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

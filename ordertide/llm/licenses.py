@@ -42,7 +42,7 @@ SHINGLE = 3
 #: Share of a template's shingles that a window must hold.
 CONTAINED = 0.8
 #: Every window that can hold CONTAINED of a template has one of these word beginnings.
-SIGNS = ("licens", "software", "permission", "redistribution", "copyright")
+SIGNS = ("licens", "software", "permission", "redistribut", "copyright", "binary", "rights")
 #: Window lengths in words; each serves templates of 3/8 to 3/4 of its length, and windows start every quarter length.
 WINDOWS = (8, 16, 32, 64)
 #: Bands of one hash each.  A template of 3/8 of a window, of which 0.8 is there, has a similarity of at least 0.25 with
