@@ -59,7 +59,7 @@ def _families(sets: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("node").orderBy("df", "value"))
     alone = F.col("k") - F.count("*").over(Window.partitionBy("node"))
     allowed = F.when(F.col("k") < SKETCH, F.floor(F.col("k") * 0.25) + 1).otherwise(SKETCH - SHARED + 1)
-    listed = met.withColumn("place", rank + alone).where(F.col("place") <= allowed).select("node", "value")
+    listed = materialise(met.withColumn("place", rank + alone).where(F.col("place") <= allowed).select("node", "value"))
     heads = listed.groupBy("value").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     return connected(listed.join(heads, "value").select(F.col("node").alias("a"), F.col("head").alias("b")))
 

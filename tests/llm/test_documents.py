@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ordertide.llm import contamination, language, licenses, likelihood, near_duplicates, quality
+from ordertide.llm import components, contamination, language, licenses, likelihood, near_duplicates, quality
 
 DOCS = "doc_id long, text string, kept string, component_id string"
 
@@ -51,6 +51,7 @@ def brute_groups(rows):
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 60])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", block)
     rows = made_texts(block)
     sets, group = brute_groups(rows)
     found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
