@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.operators.sequence import join_null_safe
+
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:
     """The newest row per key by ``order`` (later wins ties listed last).
@@ -48,7 +50,7 @@ def running_sum(df: DataFrame, key: list[str], order: list[str], value: str, out
     wb = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.withColumn("_carry", F.coalesce(F.sum("_bsum").over(wb), F.lit(0))).drop("_bsum")
     w = Window.partitionBy(*key, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (b.join(carry, [*key, "_blk"])
+    return (join_null_safe(b, carry, [*key, "_blk"])
             .withColumn(out, F.col("_carry") + F.sum(value).over(w))
             .drop("_blk", "_carry"))
 
@@ -66,7 +68,7 @@ def running_extremes(df: DataFrame, key: list[str], order: list[str], value: str
     carry = (totals.withColumn("_cmax", F.max("_bmax").over(wb))
              .withColumn("_cmin", F.min("_bmin").over(wb)).drop("_bmax", "_bmin"))
     w = Window.partitionBy(*key, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    j = b.join(carry, [*key, "_blk"])
+    j = join_null_safe(b, carry, [*key, "_blk"])
     run_max = F.greatest(F.max(value).over(w), F.col("_cmax"))
     run_min = F.least(F.min(cand).over(w), F.col("_cmin"))
     return (j.withColumn(max_out, run_max).withColumn(argmin_out, run_min["id"])

@@ -15,10 +15,19 @@ blocks, and no window spans a whole key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join on equal columns in which null equals null."""
+    right = right.select(*[F.col(c).alias("_on_" + c) if c in on else F.col(c) for c in right.columns])
+    same = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right["_on_" + c]) for c in on])
+    return left.join(right, same).drop(*["_on_" + c for c in on])
+
+
 def time_block(ts: str | Column, seconds: int) -> Column:
     """Block number of a timestamp: whole ``seconds``-long buckets since the epoch."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -53,7 +62,7 @@ def neighbors(df: DataFrame, key: list[str], order: list[str], block: Column,
     for name, _, _, is_prev in specs:
         carry = carry.withColumn("_c_" + name, F.last("_s_" + name, ignorenulls=True).over(before if is_prev else after))
     carry = carry.select(*key, "_blk", *["_c_" + n for n, *_ in specs])
-    joined = tagged.join(carry, [*key, "_blk"])
+    joined = join_null_safe(tagged, carry, [*key, "_blk"])
     w_prev = (Window.partitionBy(*key, "_blk").orderBy(*[F.col(o) for o in order])
               .rowsBetween(Window.unboundedPreceding, -1))
     w_next = (Window.partitionBy(*key, "_blk").orderBy(*[F.col(o).desc() for o in order])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -64,8 +65,8 @@ def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Where it is unset (local runs and tests) a fresh folder is created under
-    the system temporary directory and registered with the session, so that
+    Where it is unset, a cluster run fails, and a local run gets a fresh folder under
+    the system temporary directory, registered with the session, so that
     ``DataFrame.checkpoint`` and streaming checkpoints have a home.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -74,6 +75,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc_dir.isDefined():
             root = sc_dir.get()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         root = tempfile.mkdtemp(prefix="ordertide-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -81,9 +85,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def apply_job_settings(spark: SparkSession) -> None:
+    """Settings that results depend on, for sessions that were not made by ``build_session``."""
+    for name in ("spark.sql.session.timeZone", "spark.sql.streaming.stateStore.providerClass"):
+        spark.conf.set(name, DEFAULT_CONF[name])
+
+
+def job_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A folder for one job under the checkpoint root.
+
+    A job over the same ``source`` gets the same folder again, so a stream
+    resumes where it stopped; without a source the folder is new.
+    """
+    tag = hashlib.sha256(source.encode()).hexdigest() if source else uuid.uuid4().hex
+    path = f"{checkpoint_root(spark)}/{name}-{tag[:12]}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path

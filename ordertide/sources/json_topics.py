@@ -81,7 +81,7 @@ def upsert_records(records: DataFrame, name: str = "oms.upsert_order"):
                                   row.alias("row"), *META)
     # A non-null value that is not a JSON object cannot be applied either way.
     good = good.where(F.col("is_delete") | F.col("row").isNotNull())
-    rejects = p.where(~key_ok).select("topic", *META, "record_key", "record_value")
+    rejects = p.where(~key_ok | (~is_delete & row.isNull())).select("topic", *META, "record_key", "record_value")
     return good, rejects
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertide.session import apply_job_settings
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``.
@@ -14,6 +16,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     which event-time operators reject, so they are cast to session-zone
     ``timestamp`` (the session is UTC).
     """
+    apply_job_settings(spark)
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     casts = []
     changed = False

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordertide.session import apply_job_settings
+
+# Rows may share their arrival time with the last row before a restart, so the
+# watermark stays behind it by the smallest step that Spark knows.
+ARRIVAL_DISORDER = "1 millisecond"
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` (files named
     ``<name>.parquet`` or ``<name>*.parquet``), with the schema of the table
     fixed from its files.  A Kafka source of the same shape can be used
     instead; the jobs only need the columns."""
+    apply_job_settings(spark)
     pattern = f"{name}*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
@@ -19,17 +27,19 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     return r.parquet(folder)
 
 
-def run_to_end(writer: DataStreamWriter, timeout_s: int = 1800) -> None:
+def run_to_end(writer: DataStreamWriter, timeout_s: int | None = None) -> None:
     """Process everything available, then stop (a restart resumes from the
-    checkpoint).  Always bounded by a timeout."""
+    checkpoint).  A query that is not done after ``timeout_s`` is stopped and
+    raises, so a part of the input never passes for the whole."""
     q = writer.trigger(availableNow=True).start()
     try:
         q.awaitTermination(timeout_s)
+        done = not q.isActive
     finally:
         if q.isActive:
             q.stop()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    if not done:
+        raise TimeoutError(f"the stream was not finished after {timeout_s} s; run it again to resume")
 
 
 class BatchLog:
@@ -60,7 +70,9 @@ class BatchLog:
                 rows = (self.spark.read.schema("batch bigint").json(f"{self.path}/commits")
                         .select("batch").distinct().collect())
                 self._committed = sorted(r[0] for r in rows)
-            except Exception:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._committed = []
         return list(self._committed)
 

@@ -96,7 +96,7 @@ def _run(spark: SparkSession, base_dir: str, root: str, body, max_files: int | N
 
 
 def replicate_orders(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
-                     timeout_s: int = 1800) -> OrderReplica:
+                     timeout_s: int | None = None) -> OrderReplica:
     """Run (or resume) the replica job over the change topics in ``base_dir``."""
     rep = OrderReplica(spark, root)
     _run(spark, base_dir, root, lambda df, b: rep.apply(df, b), max_files, timeout_s)
@@ -142,7 +142,7 @@ class AreaReportJob:
 
 
 def area_report_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
-                       timeout_s: int = 1800) -> DataFrame:
+                       timeout_s: int | None = None) -> DataFrame:
     job = AreaReportJob(spark, root)
     _run(spark, base_dir, root, job, max_files, timeout_s)
     return job.serving.read()
@@ -186,7 +186,7 @@ class TopPaidJob:
 
 
 def shop_top_two_stream(spark: SparkSession, base_dir: str, root: str, day: str = "2026-03-15", n: int = 2,
-                        max_files: int | None = None, timeout_s: int = 1800) -> DataFrame:
+                        max_files: int | None = None, timeout_s: int | None = None) -> DataFrame:
     job = TopPaidJob(spark, root, day, n)
     _run(spark, base_dir, root, job, max_files, timeout_s)
     return job.serving.read()
@@ -197,20 +197,20 @@ def order_tables_replica(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current order table maintained from the change stream (the status
     table is maintained alongside)."""
     from ordertide.session import job_folder
-    rep = replicate_orders(spark, base_dir, job_folder(spark, "order_replica"))
+    rep = replicate_orders(spark, base_dir, job_folder(spark, "order_replica", base_dir))
     return rep.current("order")
 
 
 def area_report_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Area report serving table kept current from the change stream."""
     from ordertide.session import job_folder
-    return area_report_stream(spark, base_dir, job_folder(spark, "area_report"))
+    return area_report_stream(spark, base_dir, job_folder(spark, "area_report", base_dir))
 
 
 def shop_top_two_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily top-2 paid orders per shop kept current from the change stream."""
     from ordertide.session import job_folder
-    return shop_top_two_stream(spark, base_dir, job_folder(spark, "shop_top_two"))
+    return shop_top_two_stream(spark, base_dir, job_folder(spark, "shop_top_two", base_dir))
 
 
 def area_report_changelog(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
@@ -218,7 +218,7 @@ def area_report_changelog(spark: SparkSession, base_dir: str, max_files: int | N
     an upsert for every refreshed area and a delete for every area that lost
     its last placed row."""
     from ordertide.session import job_folder
-    root = job_folder(spark, "area_changes")
+    root = job_folder(spark, "area_changes", base_dir)
     job = AreaReportJob(spark, root)
     _run(spark, base_dir, root, job, max_files, 1800)
     return job.changes.read()
@@ -229,7 +229,7 @@ def shop_top_two_changelog(spark: SparkSession, base_dir: str, max_files: int |
     upserts for the current ranks of touched shops, deletes for ranks that
     no longer exist."""
     from ordertide.session import job_folder
-    root = job_folder(spark, "top_changes")
+    root = job_folder(spark, "top_changes", base_dir)
     job = TopPaidJob(spark, root, "2026-03-15", 2)
     _run(spark, base_dir, root, job, max_files, 1800)
     return job.changes.read()

@@ -45,7 +45,7 @@ class PaymentWindowJob:
 
 
 def payment_window_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
-                          timeout_s: int = 1800) -> DataFrame:
+                          timeout_s: int | None = None) -> DataFrame:
     """Run (or resume) the payment window job over socket lines in ``base_dir``;
     returns the final totals per id and window."""
     job = PaymentWindowJob(spark, root)
@@ -57,4 +57,4 @@ def payment_window_stream(spark: SparkSession, base_dir: str, root: str, max_fil
 def payment_window_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final payment window totals settled by the restartable stream."""
     from ordertide.session import job_folder
-    return payment_window_stream(spark, base_dir, job_folder(spark, "payment_windows"))
+    return payment_window_stream(spark, base_dir, job_folder(spark, "payment_windows", base_dir))

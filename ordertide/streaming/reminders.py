@@ -18,7 +18,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ordertide.sources import lines as L
-from ordertide.streaming.common import run_to_end, table_stream
+from ordertide.streaming.common import ARRIVAL_DISORDER, run_to_end, table_stream
 
 MINUTE_US = 60_000_000
 DAY_US = 86_400_000_000
@@ -46,16 +46,20 @@ class ReminderProcessor(StatefulProcessor):
             nxt += self.every_us
         return (line, version, stored, nxt)
 
-    def _arm(self, st, old_next):
-        if old_next is not None:
-            self.handle.deleteTimer(old_next // 1000)
-        if st is not None and st[3] is not None:
-            self.handle.registerTimer(st[3] // 1000)
+    def _wakes(self, st):
+        """When the state needs attention: its next reminder, or its end."""
+        return None if st is None else st[2] + self.expire_us if st[3] is None else st[3]
+
+    def _arm(self, st, old):
+        if old is not None:
+            self.handle.deleteTimer(old // 1000)
+        if st is not None:
+            self.handle.registerTimer(self._wakes(st) // 1000)
 
     def handleInputRows(self, key, rows, timerValues):
         batch = pd.concat(list(rows)).sort_values("line_no")
         st = self.state.get() if self.state.exists() else None
-        armed = st[3] if st is not None else None
+        armed = self._wakes(st)
         out = []
         for line, t, shipped, version in batch[["line_no", "t", "shipped", "version"]].itertuples(index=False, name=None):
             if st is not None:
@@ -84,9 +88,11 @@ class ReminderProcessor(StatefulProcessor):
             st = self.state.get()
             wm_us = timerValues.getCurrentWatermarkInMs() * 1000
             st = self._due(key[0], st, wm_us, True, out)
-            if st[3] is not None:
-                self.handle.registerTimer(st[3] // 1000)
-            self.state.update(st)
+            if wm_us >= st[2] + self.expire_us:
+                self.state.clear()
+            else:
+                self.handle.registerTimer(self._wakes(st) // 1000)
+                self.state.update(st)
         yield _frame(out)
 
     def close(self) -> None:
@@ -100,13 +106,13 @@ def _frame(out):
 
 
 def reminders_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
-                     timeout_s: int = 1800) -> DataFrame:
+                     timeout_s: int | None = None) -> DataFrame:
     """Run (or resume) the reminder stream; returns every emission."""
     src = table_stream(spark, base_dir, "socket_lines", max_files)
     d = L.parse_dispatches(src)[0].select(
         "logistics_order_code", "line_no", F.unix_micros("arrival_ts").alias("t"), "arrival_ts",
         (F.col("send_time") == 2).alias("shipped"), F.col("dispatch_time").alias("version"))
-    out = (d.withWatermark("arrival_ts", "0 seconds").groupBy("logistics_order_code")
+    out = (d.withWatermark("arrival_ts", ARRIVAL_DISORDER).groupBy("logistics_order_code")
            .transformWithStateInPandas(statefulProcessor=ReminderProcessor(), outputStructType=OUTPUT,
                                        outputMode="Append", timeMode="EventTime"))
     run_to_end(out.writeStream.format("parquet").option("path", f"{root}/emitted")
@@ -117,4 +123,4 @@ def reminders_stream(spark: SparkSession, base_dir: str, root: str, max_files: i
 def dispatch_reminders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dispatch reminders emitted by the restartable stateful stream."""
     from ordertide.session import job_folder
-    return reminders_stream(spark, base_dir, job_folder(spark, "reminders"))
+    return reminders_stream(spark, base_dir, job_folder(spark, "reminders", base_dir))

@@ -29,7 +29,7 @@ class ReplicationJob:
         self.replica = VersionedTable(spark, f"{root}/replica")
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        first = not self.replica.log.committed()
+        first = not [b for b in self.replica.log.committed() if b < batch_id]
         log = snapshot_then_changes(self.snapshot, changes, X.KEY, X.COLUMNS)
         if not first:
             log = log.where(F.col("op") != "r")
@@ -52,7 +52,7 @@ class ReplicationJob:
 
 
 def express_replication_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
-                               timeout_s: int = 1800) -> DataFrame:
+                               timeout_s: int | None = None) -> DataFrame:
     job = ReplicationJob(spark, root, read_table(spark, base_dir, "express_snapshot"))
     stream = table_stream(spark, base_dir, "express_changes", max_files)
     run_to_end(stream.writeStream.foreachBatch(job).option("checkpointLocation", f"{root}/checkpoint"), timeout_s)
@@ -62,4 +62,4 @@ def express_replication_stream(spark: SparkSession, base_dir: str, root: str, ma
 def express_replication_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replication records published by the restartable stream."""
     from ordertide.session import job_folder
-    return express_replication_stream(spark, base_dir, job_folder(spark, "express_replication"))
+    return express_replication_stream(spark, base_dir, job_folder(spark, "express_replication", base_dir))

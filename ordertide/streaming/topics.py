@@ -62,7 +62,7 @@ class ShopSumJob:
 
 
 def upsert_shop_sum_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
-                           timeout_s: int = 1800) -> DataFrame:
+                           timeout_s: int | None = None) -> DataFrame:
     job = ShopSumJob(spark, root)
     stream = table_stream(spark, base_dir, "json_records", max_files)
     run_to_end(stream.writeStream.foreachBatch(job).option("checkpointLocation", f"{root}/checkpoint"), timeout_s)
@@ -72,4 +72,4 @@ def upsert_shop_sum_stream(spark: SparkSession, base_dir: str, root: str, max_fi
 def upsert_shop_sum_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-shop sums over status-3 orders kept current from the upsert stream."""
     from ordertide.session import job_folder
-    return upsert_shop_sum_stream(spark, base_dir, job_folder(spark, "shop_sum"))
+    return upsert_shop_sum_stream(spark, base_dir, job_folder(spark, "shop_sum", base_dir))

@@ -1,12 +1,13 @@
 """Streaming replication publishes exactly the batch records across a restart."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ordertide.plans import express
-from ordertide.streaming.replication import express_replication_stream
+from ordertide.streaming.replication import ReplicationJob, express_replication_stream
 
 
 def test_replication_stream_restart(spark, odd):
@@ -15,7 +16,7 @@ def test_replication_stream_restart(spark, odd):
     stage, live = tempfile.mkdtemp(prefix="bin-stage-"), tempfile.mkdtemp(prefix="bin-live-")
     src.where(F.col("binlog_pos") <= qs[0]).coalesce(1).write.parquet(f"{stage}/p0")
     src.where(F.col("binlog_pos") > qs[0]).coalesce(1).write.parquet(f"{stage}/p1")
-    os.link(os.path.join(odd, "express_snapshot.parquet"), f"{live}/express_snapshot.parquet")
+    shutil.copy(os.path.join(odd, "express_snapshot.parquet"), f"{live}/express_snapshot.parquet")
 
     def publish(i):
         f = [n for n in os.listdir(f"{stage}/p{i}") if n.endswith(".parquet")][0]
@@ -31,3 +32,12 @@ def test_replication_stream_restart(spark, odd):
     cols = ["pos", "seq", "op", "pk_express_id", "value"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_replayed_first_batch_changes_nothing(spark, odd, tmp_path):
+    changes = spark.read.parquet(os.path.join(odd, "express_changes.parquet"))
+    job = ReplicationJob(spark, str(tmp_path), spark.read.parquet(os.path.join(odd, "express_snapshot.parquet")))
+    job(changes, 0)
+    before = job.published.read().count(), job.replica.read().count()
+    job(changes, 0)
+    assert (job.published.read().count(), job.replica.read().count()) == before
