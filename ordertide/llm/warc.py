@@ -23,7 +23,8 @@ from ordertide.session import checkpoint_root
 REVISITED_BYTES = 100
 RECORDS_PER_FILE = 20_000
 RECORD_END = b"\r\n\r\n"
-INFLATED = 1 << 20
+#: Compressed bytes that are inflated at a time.
+READ_BYTES = 1 << 14
 
 
 def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -63,22 +64,22 @@ def write_stream_archives(records: DataFrame, path: str) -> None:
         "maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def inflate(data: bytes) -> Iterator[bytes]:
-    """The content of a gzip file in pieces, over all its members."""
+def inflate(data: bytes, at: int = 0, members: int | None = None) -> Iterator[tuple[bytes, int]]:
+    """The content of a gzip file in pieces, each with the place in the file that it takes one to.
+
+    Starts at the member at ``at`` and ends after ``members`` of them.
+    """
     view = memoryview(data)
-    while len(view):
+    while at < len(view) and members != 0:
         stream = zlib.decompressobj(31)
-        for at in range(0, len(view), INFLATED):
-            piece = view[at:at + INFLATED]
-            while piece and not stream.eof:
-                yield stream.decompress(piece, INFLATED)
-                piece = stream.unconsumed_tail
-            if stream.eof:
-                view = view[at + min(INFLATED, len(view) - at) - len(stream.unused_data):]
-                break
-        else:
-            if not stream.eof:
+        while not stream.eof:
+            piece = view[at:at + READ_BYTES]
+            if not piece:
                 raise ValueError("the gzip stream ends early")
+            content = stream.decompress(piece)
+            at += len(piece) - len(stream.unused_data)
+            yield content, at
+        members = members and members - 1
 
 
 def records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -93,7 +94,7 @@ def records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
             held.extend(piece)
         return True
 
-    while fill(1):
+    while fill(1):  # an empty member adds nothing
         while (end := held.find(RECORD_END)) < 0:
             if not fill(len(held) + 1):
                 raise ValueError("the archive ends within a record's header")
@@ -109,7 +110,7 @@ def records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
 def normalise(data: bytes) -> tuple[bytes, list[dict]]:
     """One gzip member per record, and each member's offset, length and record id."""
     members, index, at = [], [], 0
-    for fields, record in records(inflate(data)):
+    for fields, record in records(content for content, _ in inflate(data)):
         member = gzip.compress(record, 6, mtime=0)
         index.append({"offset": at, "length": len(member), "id": fields["warc-record-id"], "type": fields["warc-type"]})
         members.append(member)
@@ -159,14 +160,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data, at, rows = memoryview(content.as_py()), 0, []
+                data, at, rows = content.as_py(), 0, []
                 while at < len(data):
-                    stream = zlib.decompressobj(31)
-                    record = stream.decompress(data[at:])
-                    size = len(data) - at - len(stream.unused_data)
-                    for fields, whole in records(iter([record] if record else [])):
-                        rows.append(_read_record(archive, at, size, fields, whole))
-                    at += size
+                    pieces = list(inflate(data, at, members=1))
+                    end = pieces[-1][1]
+                    for fields, whole in records(iter([b"".join(content for content, _ in pieces)])):
+                        rows.append(_read_record(archive, at, end - at, fields, whole))
+                    at = end
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([(name, pa.int64() if kind == "long" else pa.string())
