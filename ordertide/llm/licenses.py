@@ -65,6 +65,21 @@ def _bands(shingles: Column) -> Column:
                        lambda band: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band))))
 
 
+def _windows(words: Column) -> Column:
+    """Windows of every length, one each quarter length, that have a word with one of SIGNS."""
+    signs = F.filter(F.transform(words, lambda w, i: F.when(w.rlike("^(" + "|".join(SIGNS) + ")"), i)),
+                     lambda i: i.isNotNull())
+
+    def of_length(size: int) -> Column:
+        step = size // 4
+        around = lambda i: F.sequence(F.greatest(F.lit(0), F.floor((i - size) / step).cast("int") + 1),
+                                      F.floor(i / step).cast("int"))
+        return F.transform(F.array_distinct(F.flatten(F.transform(signs, around))), lambda k: F.struct(
+            F.lit(size).alias("size"), (k * step + 1).alias("start"), F.slice(words, k * step + 1, size).alias("words")))
+
+    return F.concat(*map(of_length, WINDOWS))
+
+
 def license_templates(spark, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Templates with their shingles and the window length that suits them."""
     rows = spark.createDataFrame([(i, *notice) for i, notice in enumerate(notices)], "template int, license string, notice string")
@@ -87,11 +102,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.col(text_col).cast("string")
     signed = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).where(
         F.lower("text").rlike("|".join(SIGNS))).select("doc_id", _words(F.col("text")).alias("words"))
-    sizes = F.explode(F.array(*map(F.lit, WINDOWS)))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), (F.col("size") / 4).cast("int"))
-    windows = signed.withColumn("size", sizes).withColumn("start", F.explode(starts)).select(
-        "doc_id", "size", "start", F.slice("words", F.col("start"), F.col("size")).alias("words"))
-    windows = windows.where(F.exists("words", lambda w: w.rlike("^(" + "|".join(SIGNS) + ")")))
+    windows = signed.select("doc_id", F.explode(_windows(F.col("words"))).alias("window")).select("doc_id", "window.*")
     windows = windows.withColumn("have", _shingles(F.col("words"))).drop("words")
 
     # The templates are a constant of this module or a short argument, so they are small enough for every task.
