@@ -12,10 +12,13 @@
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.sequence import neighbors
+from ordertide.operators.sequence import neighbors, scan_by_key, time_block
 
 DAY_US = 86_400_000_000
 
@@ -37,40 +40,27 @@ def validity_intervals(versions: DataFrame, key: list[str], ts: str, tiebreak: l
 
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: list[str], fact_ts: str, version_ts: str,
-              tiebreak: list[str], values: list[str], broadcast_rows: int = 2_000_000,
-              bucket: str = "1 day") -> DataFrame:
+              tiebreak: list[str], values: list[str], bucket_s: int = 86_400) -> DataFrame:
     """Left join each fact to the version with the largest ``version_ts`` at
     or before ``fact_ts`` (inclusive) for the same key.
 
     Versions become validity intervals, so each fact matches at most one row.
-    When the interval table is proven small (a row count no larger than
-    ``broadcast_rows``) it is broadcast; otherwise both sides are cut into
-    ``bucket``-long time buckets, intervals are repeated into every bucket
-    they cover, and the join is an equi-join on (key, bucket) plus the range
-    test, so no key is ever joined against its whole history.
+    Both sides are cut into buckets of ``bucket_s`` seconds, an interval being
+    repeated in every bucket it covers between the first and last fact, and
+    joined on key and bucket: no fact is tested against a key's whole history.
+    Spark broadcasts the intervals if their size in bytes allows it.
     """
-    iv = validity_intervals(versions, key, version_ts, tiebreak).select(
+    iv = validity_intervals(versions.where(F.col(version_ts).isNotNull()), key, version_ts, tiebreak).select(
         *[F.col(k).alias("_k_" + k) for k in key], "_from", "_until",
         *[F.col(v).alias("_v_" + v) for v in values])
-    f = facts
+    first, last = facts.agg(F.min(time_block(fact_ts, bucket_s)), F.max(time_block(fact_ts, bucket_s))).first()
+    start = F.greatest(time_block("_from", bucket_s), F.lit(first).cast("bigint"))
+    end = F.least(time_block("_until", bucket_s), F.lit(last).cast("bigint"))
+    iv = iv.withColumn("_b", F.explode(F.when(start <= end, F.sequence(start, end))))
+    same = [F.col(k) == F.col("_k_" + k) for k in key]
     in_range = (F.col("_from") <= F.col(fact_ts)) & (F.col("_until").isNull() | (F.col(fact_ts) < F.col("_until")))
-    on_key = None
-    for k in key:
-        c = F.col(k) == F.col("_k_" + k)
-        on_key = c if on_key is None else on_key & c
-    if iv.count() <= broadcast_rows:
-        j = f.join(F.broadcast(iv), on_key & in_range, "left")
-    else:
-        sec = F.expr(f"interval {bucket}")
-        bucket_us = F.unix_micros(F.to_timestamp(F.lit("1970-01-01")) + sec)
-        def bno(c):
-            return F.floor(F.unix_micros(c) / bucket_us).cast("bigint")
-        # An open interval is cut at the newest fact time.
-        horizon = f.agg(F.max(fact_ts)).first()[0]
-        until = F.coalesce(F.col("_until"), F.lit(horizon))
-        ivb = iv.withColumn("_b", F.explode(F.sequence(bno(F.col("_from")), F.greatest(bno(until), bno(F.col("_from"))))))
-        fb = f.withColumn("_b", bno(F.col(fact_ts)))
-        j = fb.join(ivb, on_key & (fb["_b"] == ivb["_b"]) & in_range, "left").drop("_b")
+    j = facts.withColumn("_bucket", time_block(fact_ts, bucket_s)).join(
+        iv, [*same, F.col("_bucket") == F.col("_b"), in_range], "left")
     return j.select(*facts.columns, *[F.col("_v_" + v).alias(v) for v in values],
                     F.col("_from").alias("_version_ts"))
 
@@ -161,8 +151,7 @@ def buffered_enrich(rows: DataFrame, key: list[str], block: Column, ttl_us: int)
 
 # ------------------------------------------------ late-dimension enrich
 def dimension_enrich(facts: DataFrame, dim: DataFrame, key: str, fact_ts: str, dim_ts: str,
-                     tiebreak: list[str], values: list[str], retry_us: int, ttl_us: int,
-                     broadcast_rows: int = 2_000_000):
+                     tiebreak: list[str], values: list[str], retry_us: int, ttl_us: int):
     """Look up a changing dimension that may arrive after the facts.
 
     A fact at ``t`` whose key first appears at ``f`` is emitted at ``t`` when
@@ -175,10 +164,6 @@ def dimension_enrich(facts: DataFrame, dim: DataFrame, key: str, fact_ts: str, d
     t = _us(F.col(fact_ts))
     f = _us(F.col("_first"))
     wait = F.when(f <= t, F.lit(0)).otherwise(F.ceil((f - t) / F.lit(retry_us)) * F.lit(retry_us))
-    # One row per dimension key: broadcast when its count is proven small, so
-    # facts are never shuffled by a key with few distinct values.
-    if first_seen.count() <= broadcast_rows:
-        first_seen = F.broadcast(first_seen)
     with_first = facts.join(first_seen, key, "left")
     emit_us = t + wait
     ok = F.col("_first").isNotNull() & (emit_us - t < ttl_us)
@@ -200,60 +185,48 @@ def stale_pair_filter(left: DataFrame, right: DataFrame, key: str, l_ts: str, r_
     lapses ``ttl_us`` after it was last set.
 
     The decision is sequential per key, so each key's lines (not its m x n
-    joined rows) are scanned in order inside a pandas batch, generating only
-    the kept pairs.  Within one arrival the kept partners are the other
-    side's prefix-maximum records at or above the current threshold; records
-    never decrease, so they are a suffix found by binary search, and a key
-    with n lines costs O(n log n) plus its output.  Both inputs
-    need ``line_no``, ``arrival_ts`` and the timestamp column; a null
-    timestamp counts as 0.  Returns ``(key, l_line_no, r_line_no)``.
+    joined rows) are scanned in order, generating only the kept pairs.  Within
+    one arrival the kept partners are the other side's prefix-maximum records
+    at or above the current threshold; records never decrease, so they are a
+    suffix found by binary search, and a key with n lines costs O(n log n)
+    plus its output.  Both inputs need ``line_no``, ``arrival_ts`` and the
+    timestamp column; a null timestamp counts as 0.
+    Returns ``(key, l_line_no, r_line_no)``.
     """
-    import bisect
-
-    import pandas as pd
-
     l = left.select(F.col(key), F.lit("L").alias("side"), "line_no",
                     F.unix_micros("arrival_ts").alias("t"), F.coalesce(F.col(l_ts), F.lit(0)).cast("bigint").alias("v"))
     r = right.select(F.col(key), F.lit("R").alias("side"), "line_no",
                      F.unix_micros("arrival_ts").alias("t"), F.coalesce(F.col(r_ts), F.lit(0)).cast("bigint").alias("v"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = pdf[key].iloc[0]
-        # Per side: the prefix-maximum records (lines whose value is at least
-        # every earlier value of that side), kept in arrival order, so their
-        # values never decrease; plus the side's maximum.
-        rec_lines = {"L": [], "R": []}
-        rec_vals = {"L": [], "R": []}
-        top = {"L": None, "R": None}
-        state = None  # (K_L, K_R, set_time)
-        out_l, out_r = [], []
-        for side, line, t, v in zip(pdf["side"], pdf["line_no"], pdf["t"], pdf["v"]):
-            other = "R" if side == "L" else "L"
-            if state is not None and t >= state[2] + ttl_us:
-                state = None
-            if rec_lines[other]:
-                if state is None:
-                    start = 0
-                else:
-                    k_self = state[0] if side == "L" else state[1]
-                    k_other = state[1] if side == "L" else state[0]
-                    # Kept partners: records at or above the threshold, a suffix.
-                    start = bisect.bisect_left(rec_vals[other], k_other) if v >= k_self else None
-                if start is not None and start < len(rec_lines[other]):
-                    partners = rec_lines[other][start:]
-                    if side == "L":
-                        out_l.extend([line] * len(partners)); out_r.extend(partners)
-                        state = (v, top[other], t)
-                    else:
-                        out_r.extend([line] * len(partners)); out_l.extend(partners)
-                        state = (top[other], v, t)
-            if top[side] is None or v >= top[side]:
-                rec_lines[side].append(line)
-                rec_vals[side].append(v)
-                top[side] = v
-        return pd.DataFrame({key: [k] * len(out_l), "l_line_no": out_l, "r_line_no": out_r})
-
-    from ordertide.operators.sequence import map_sorted_groups
-    key_type = dict(left.dtypes)[key]
-    schema = f"{key} {key_type}, l_line_no bigint, r_line_no bigint"
-    return map_sorted_groups(l.unionByName(r), key, ["line_no"], run, schema)
+    def new_scan():
+        # Per side: the lines whose value is at least every earlier value of
+        # that side, in arrival order, and those values, which never decrease.
+        lines = {"L": array("q"), "R": array("q")}
+        tops = {"L": array("q"), "R": array("q")}
+        kept = None  # (left value, right value, time it was set)
+
+        def scan(rows):
+            nonlocal kept
+            if rows is None:
+                return
+            for k, side, line, t, v in zip(*[rows[c] for c in (key, "side", "line_no", "t", "v")]):
+                other = "R" if side == "L" else "L"
+                if kept is not None and t >= kept[2] + ttl_us:
+                    kept = None
+                start = 0
+                if kept is not None:
+                    mine, theirs = kept[:2] if side == "L" else kept[1::-1]
+                    start = bisect_left(tops[other], theirs) if v >= mine else len(tops[other])
+                if start < len(tops[other]):
+                    best = tops[other][-1]
+                    kept = (v, best, t) if side == "L" else (best, v, t)
+                    for n in range(start, len(lines[other])):
+                        yield (k, line, lines[other][n]) if side == "L" else (k, lines[other][n], line)
+                if not tops[side] or v >= tops[side][-1]:
+                    lines[side].append(line)
+                    tops[side].append(v)
+
+        return scan
+
+    schema = f"{key} {dict(left.dtypes)[key]}, l_line_no bigint, r_line_no bigint"
+    return scan_by_key(l.unionByName(r), key, ["line_no"], new_scan, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.sequence import map_sorted_groups, neighbors
+from ordertide.operators.sequence import neighbors, scan_by_key
 
 
 def followed_by(events: DataFrame, key: list[str], block: Column, is_start: Column, is_end: Column,
@@ -40,41 +40,45 @@ def reminders(events: DataFrame, key: str, every_us: int, expire_us: int, horizo
     ``horizon`` (inclusive); a row arriving at a timer's exact time is handled
     first.  Returns ``key, line_no, emit_ts, kind`` ('event' or 'reminder').
 
-    Event emissions and each timer chain's start and stop are found by a
-    pandas pass over each key's events (keys sorted within partitions); reminder rows are then generated by
-    Spark with ``sequence``, so a long chain never sits in Python.
+    Event emissions and each timer chain's start and stop are found by a scan
+    over each key's events that remembers the stored row only; reminder rows
+    are then generated by Spark with ``sequence``, so a long chain never sits
+    in Python.
     """
-    import pandas as pd
-
     src = events.select(F.col(key).alias("k"), "line_no", F.unix_micros("ts").alias("t"),
                         F.col("shipped"), F.col("version"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []  # (k, line_no, start_us, stop_us, kind)
+    def new_scan():
         store = None  # (line_no, version, stored_at)
-        chain = None  # [line_no, start_us, stop_us]
-        for k, line, t, shipped, version in zip(pdf["k"], pdf["line_no"], pdf["t"], pdf["shipped"], pdf["version"]):
-            if store is not None and t >= store[2] + expire_us:
-                store = None
-            if not shipped:
-                if store is None:
-                    if chain is not None:
-                        out.append((k, chain[0], chain[1], chain[2], "reminder"))
-                    out.append((k, line, t, t, "event"))
-                    store = (line, version, t)
-                    chain = [line, t, t + expire_us]
-                elif version != store[1] and chain is not None:
-                    chain[2] = min(chain[2], t)
-            elif store is not None:
-                out.append((k, line, t, t, "event"))
+        chain = None  # [k, line_no, start_us, stop_us]
+
+        def scan(rows):
+            nonlocal store, chain
+            if rows is None:
                 if chain is not None:
-                    chain[2] = min(chain[2], t)
-        if chain is not None:
-            out.append((k, chain[0], chain[1], chain[2], "reminder"))
-        return pd.DataFrame(out, columns=["k", "line_no", "start_us", "stop_us", "kind"])
+                    yield (*chain, "reminder")
+                return
+            for k, line, t, shipped, version in zip(*[rows[c] for c in ("k", "line_no", "t", "shipped", "version")]):
+                if store is not None and t >= store[2] + expire_us:
+                    store = None
+                if not shipped:
+                    if store is None:
+                        if chain is not None:
+                            yield (*chain, "reminder")
+                        yield k, line, t, t, "event"
+                        store = (line, version, t)
+                        chain = [k, line, t, t + expire_us]
+                    elif version != store[1] and chain is not None:
+                        chain[3] = min(chain[3], t)
+                elif store is not None:
+                    yield k, line, t, t, "event"
+                    if chain is not None:
+                        chain[3] = min(chain[3], t)
+
+        return scan
 
-    spans = map_sorted_groups(src, "k", ["line_no"], run,
-                              "k string, line_no bigint, start_us bigint, stop_us bigint, kind string")
+    spans = scan_by_key(src, "k", ["line_no"], new_scan,
+                        "k string, line_no bigint, start_us bigint, stop_us bigint, kind string")
     ev = spans.where(F.col("kind") == "event").select(
         F.col("k").alias(key), "line_no", F.timestamp_micros("start_us").alias("emit_ts"), "kind")
     horizon_us = F.unix_micros(F.lit(horizon).cast("timestamp"))

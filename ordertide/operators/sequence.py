@@ -16,9 +16,12 @@ blocks, and no window spans a whole key.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import islice
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -89,33 +92,36 @@ def prefix_max_before(df: DataFrame, order: list[str], block: Column, value: str
             .drop("_blk", "_carry"))
 
 
-def map_sorted_groups(df: DataFrame, key: str, order: list[str], fn, schema: str) -> DataFrame:
-    """Apply ``fn(group_pdf) -> pdf`` to every key's rows in ``order``.
+def scan_by_key(df: DataFrame, key: str, order: list[str], make: Callable, schema: str,
+                flush_rows: int = 50_000) -> DataFrame:
+    """Read every key's rows in ``order`` with a scan made for that key.
 
-    Rows are hash-partitioned by key and sorted within partitions, then
-    streamed through one pandas call per Arrow batch; a key whose rows
-    straddle two batches is carried into the next, so every key is seen whole
-    and in order.  This avoids a Python call per group for many small keys.
+    ``make()`` returns a function that takes the key's next rows as a pandas
+    frame, or None after the last one, and yields output rows as tuples in the
+    order of ``schema``.  Rows are hash-partitioned by key, sorted within
+    partitions and read one Arrow batch at a time.  Only what the scan itself
+    remembers outlives a batch, and output leaves in pieces of ``flush_rows``,
+    so neither a key's rows nor its results are gathered in memory.
     """
     import pandas as pd
 
+    names = DataType.fromDDL(schema).names
+
+    def results(batches):
+        scan, current = None, None
+        for batch in batches:
+            for k, rows in batch.groupby(key, sort=False, dropna=False):
+                if scan is None or not (k == current or (pd.isna(k) and pd.isna(current))):
+                    if scan is not None:
+                        yield from scan(None)
+                    scan, current = make(), k
+                yield from scan(rows)
+        if scan is not None:
+            yield from scan(None)
+
     def run(batches):
-        carry = None
-        for b in batches:
-            if carry is not None:
-                b = pd.concat([carry, b], ignore_index=True)
-            if b.empty:
-                continue
-            last_key = b[key].iloc[-1]
-            tail = (b[key] == last_key) if pd.notna(last_key) else b[key].isna()
-            carry, done = b[tail], b[~tail]
-            outs = [fn(g) for _, g in done.groupby(key, sort=False, dropna=False)]
-            outs = [o for o in outs if len(o)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-        if carry is not None and len(carry):
-            out = fn(carry)
-            if len(out):
-                yield out
+        rows = results(batches)
+        while piece := list(islice(rows, flush_rows)):
+            yield pd.DataFrame(piece, columns=names)
 
     return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, schema)

@@ -8,12 +8,16 @@ through the driver.
 
 from __future__ import annotations
 
-from typing import Callable
+import heapq
+from functools import reduce
+from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.operators.sequence import scan_by_key
+
 
 def map_rows(df: DataFrame, fn: Callable[[DataFrame], dict[str, Column]],
              keep: Callable[[DataFrame], Column] | None = None) -> DataFrame:
@@ -90,16 +94,58 @@ def join_with(left: DataFrame, right: DataFrame, on: list[str], combine: Callabl
     return j.select(*[c.alias(n) for n, c in combine(F.col("_l"), F.col("_r")).items()])
 
 
-def keyed_process(df: DataFrame, key: str, order: list[str], processor, schema: str) -> DataFrame:
-    """Run a caller's keyed processor over each key's rows in order.
+class Timers:
+    """Pending timers of one key, in microseconds of event time."""
+
+    def __init__(self):
+        self._heap: list[tuple] = []
+        self._added = 0
+
+    def set(self, at_us: int, tag=None) -> None:
+        heapq.heappush(self._heap, (at_us, self._added, tag))
+        self._added += 1
+
+    def due(self, before_us: int | None) -> Iterator[tuple]:
+        """Take out the timers before a time (None: all of them), earliest first."""
+        while self._heap and (before_us is None or self._heap[0][0] < before_us):
+            at_us, _, tag = heapq.heappop(self._heap)
+            yield at_us, tag
+
+
+def keyed_process(inputs: dict[str, DataFrame], key: str, ts: str, order: list[str], make: Callable, schema: str,
+                  shared: DataFrame | None = None, shared_on: list[str] | None = None) -> DataFrame:
+    """Run a caller's logic with state and timers over each key of one or more inputs.
+
+    ``make()`` returns an object that serves one key and keeps its state in
+    attributes.  ``on_row(name, row, timers)`` gets the rows of all inputs by
+    ``ts`` and ``order``, each with the name of its input, the time as
+    ``event_us`` and null in columns that its input lacks.
+    ``on_timer(at_us, tag, timers)`` runs once event time has passed a timer;
+    rows at a timer's exact time come first, and timers left after the last
+    row fire at the end.  Both yield output tuples in the order of ``schema``.
 
-    ``processor(key, rows: pd.DataFrame, state: dict) -> pd.DataFrame`` sees
-    the key's rows sorted by ``order`` and a fresh state dict; timers are
-    modelled by the processor from the row times.  Several inputs go in as a
-    tagged union; a broadcast input is joined to every row first.  For live
-    streams the same processor class can back ``transformWithStateInPandas``.
+    ``shared`` is a table that all keys see: its columns are joined to every
+    row on ``shared_on``, null where it has no match.  Rows without a time are
+    left out.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        return processor(pdf[key].iloc[0], pdf, {})
-    return df.groupBy(key).applyInPandas(run, schema)
+    tagged = [df.withColumn("input_name", F.lit(name)) for name, df in inputs.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    rows = rows.where(F.col(ts).isNotNull()).withColumn("event_us", F.unix_micros(ts))
+    if shared is not None:
+        rows = rows.join(shared, shared_on, "left")
+
+    def new_scan():
+        logic, timers = make(), Timers()
+
+        def scan(batch):
+            for row in batch.itertuples(index=False) if batch is not None else ():
+                for at_us, tag in timers.due(row.event_us):
+                    yield from logic.on_timer(at_us, tag, timers)
+                yield from logic.on_row(row.input_name, row, timers)
+            if batch is None:
+                for at_us, tag in timers.due(None):
+                    yield from logic.on_timer(at_us, tag, timers)
+
+        return scan
+
+    return scan_by_key(rows, key, ["event_us", *order], new_scan, schema)

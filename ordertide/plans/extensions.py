@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ordertide.operators import user
 from ordertide.plans.lines import _orders_statuses, dispatch_lines_ingest, keyed_values, order_lines_ingest
 
+ANSWER_WITHIN_US = 60_000_000
+
 
 def user_row_function(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map and filter: order lines of one platform reshaped for a keyed sink
@@ -87,17 +89,38 @@ def user_join_combiner(spark: SparkSession, base_dir: str) -> DataFrame:
     return user.join_with(w(o), w(s), ["order_code", "window_start"], combine)
 
 
+class _Answers:
+    """Orders of one code that wait for their next status line."""
+
+    def __init__(self):
+        self.waiting = {}
+
+    def on_row(self, name, row, timers):
+        if name == "order":
+            self.waiting[row.line_no] = row
+            timers.set(row.event_us + ANSWER_WITHIN_US, row.line_no)
+        else:
+            for order in self.waiting.values():
+                yield order.order_code, order.line_no, row.line_no, row.event_us, order.payment > order.usual_payment
+            self.waiting.clear()
+
+    def on_timer(self, at_us, line_no, timers):
+        order = self.waiting.pop(line_no, None)
+        if order is not None:
+            yield order.order_code, line_no, None, at_us, order.payment > order.usual_payment
+
+
 def user_stateful_function(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A keyed processor with state: per order code, emit the running payment
-    total and flag an order whose payment exceeds the running maximum."""
-    o = order_lines_ingest(spark, base_dir).select("order_code", "line_no", "payment")
-
-    def process(key, rows: pd.DataFrame, state: dict) -> pd.DataFrame:
-        total = rows["payment"].astype("float64").cumsum()
-        prior_max = rows["payment"].astype("float64").cummax().shift(1)
-        return pd.DataFrame({"order_code": rows["order_code"], "line_no": rows["line_no"],
-                             "running_total": total,
-                             "new_high": prior_max.isna() | (rows["payment"] > prior_max)})
-
-    return user.keyed_process(o, "order_code", ["line_no"], process,
-                              "order_code int, line_no bigint, running_total double, new_high boolean")
+    """Orders answered by a status line of their code within a minute, or
+    reported without one by a timer when the minute has passed.
+
+    Two inputs share the state, and a table of usual payments per platform
+    that every key sees tells which orders are large."""
+    o, s = _orders_statuses(spark, base_dir)
+    orders = o.select("order_code", "line_no", "arrival_ts", "platform", "payment")
+    usual = orders.groupBy("platform").agg(F.avg("payment").alias("usual_payment"))
+    out = user.keyed_process(
+        {"order": orders, "status": s.select("order_code", "line_no", "arrival_ts")}, "order_code", "arrival_ts",
+        ["line_no"], _Answers, "order_code int, line_no bigint, status_line_no bigint, at_us bigint, large boolean",
+        shared=usual, shared_on=["platform"])
+    return out.select("order_code", "line_no", "status_line_no", F.timestamp_micros("at_us").alias("decided_ts"), "large")

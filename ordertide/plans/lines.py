@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import joins, keyed, patterns
 from ordertide.operators.sequence import prefix_max_before, time_block
+from ordertide.sinks.serving import refresh_table
 from ordertide.sources import lines as L
 from ordertide.sources.tables import read_table
 
@@ -70,11 +71,12 @@ def changelog_text_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_score_changelog_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serving table keyed by name after applying the text changelog in order:
+    """Serving table ``user_score_serving``, keyed by name, after applying the text changelog in order:
     a key's last change decides; a delete removes it whatever its score."""
     ch = changelog_text_ingest(spark, base_dir)
     last = keyed.latest_per_key(ch, ["name"], ["line_no"])
-    return last.where(F.col("op") == "+I").select(F.col("name").alias("rowkey"), "name", "score")
+    rows = last.where(F.col("op") == "+I").select(F.col("name").alias("rowkey"), "name", "score")
+    return refresh_table(spark, rows, "user_score_serving", ["rowkey"])
 
 
 def pay_time_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,16 +329,17 @@ def dispatch_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ lateness
 def classify_payments(p: DataFrame, size: str = "10 seconds", delay_s: int = 0, lateness_s: int = 2,
-                      block_s: int = 60, carry_max=None) -> DataFrame:
+                      block_lines: int = 1_000_000, carry_max=None) -> DataFrame:
     """Payments with their event-time window and lateness class.
 
     ``wm`` is the largest paytime over all earlier lines (and ``carry_max``,
     the largest of earlier input not in ``p``) minus ``delay``; a row is on
     time when ``wm`` is before its window end, accepted late within
     ``lateness`` after it, dropped beyond.  The prefix maximum is computed per
-    block of arrival time with a carry-in, never as one global window.
+    block of ``block_lines`` line numbers with a carry-in, so a busy minute is
+    no larger a task than a quiet one.
     """
-    p = prefix_max_before(p, ["line_no"], time_block("arrival_ts", block_s), "paytime", "_max_before")
+    p = prefix_max_before(p, ["line_no"], F.floor(F.col("line_no") / block_lines), "paytime", "_max_before")
     if carry_max is not None:
         p = p.withColumn("_max_before", F.greatest("_max_before", F.lit(carry_max).cast("timestamp")))
     wm = F.col("_max_before") - F.expr(f"interval {delay_s} seconds")

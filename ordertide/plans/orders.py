@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.sinks.serving import refresh_table
 from ordertide.sources import canal
 from ordertide.sources.tables import read_table
 
@@ -207,11 +208,16 @@ def effective_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return effective_rows_from(*_current_pair(spark, base_dir))
 
 
-def area_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole area report with row keys, as the serving table holds it."""
+def area_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales and customers per area with row keys."""
     return area_report_from(*_current_pair(spark, base_dir))
 
 
+def area_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The area report, written to serving table ``area_sales_serving``."""
+    return refresh_table(spark, area_report(spark, base_dir), "area_sales_serving", ["rowkey"])
+
+
 # ----------------------------------------------------- changelog views
 def canal_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed changelog of the order table (+I, -U/+U, -D) with ordering columns."""
@@ -274,7 +280,7 @@ def daily_area_report_diff(spark: SparkSession, base_dir: str,
 def keyed_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the customer columns as a row-key serving table, read it back flat."""
     from ordertide.sinks import serving
-    report = area_sales_report(spark, base_dir).where(
+    report = area_report(spark, base_dir).where(
         F.col("province").isNotNull() & F.col("city").isNotNull())
     rows = report.select("rowkey", F.struct(F.col("cus_qty").cast("string").alias("cus_qty"),
                                             "province", "city").alias("info"))
@@ -342,8 +348,10 @@ def shop_paid_sum_from(orders_df: DataFrame) -> DataFrame:
 
 
 def shop_paid_sum_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paid amount per shop over current orders at status 3 or higher."""
-    return shop_paid_sum_from(order_current_rows(spark, base_dir))
+    """Paid amount per shop over current orders at status 3 or higher, written
+    to serving table ``shop_paid_serving``."""
+    return refresh_table(spark, shop_paid_sum_from(order_current_rows(spark, base_dir)), "shop_paid_serving",
+                         ["shop_code"])
 
 
 def warehouse_revenue_from(orders_df: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -360,11 +368,16 @@ def warehouse_revenue_from(orders_df: DataFrame, statuses: DataFrame) -> DataFra
             .agg(F.sum(F.col("order_pay_amt") * F.col("n")).cast(MONEY).alias("order_pay_amt")))
 
 
-def warehouse_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def warehouse_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paid amount per warehouse from orders joined to their status rows."""
     return warehouse_revenue_from(*_current_pair(spark, base_dir))
 
 
+def warehouse_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The warehouse revenue, written to serving table ``warehouse_revenue_serving``."""
+    return refresh_table(spark, warehouse_revenue(spark, base_dir), "warehouse_revenue_serving", ["warehouse_name"])
+
+
 def top_paid_from(orders_df: DataFrame, statuses: DataFrame, day: str, n: int) -> DataFrame:
     """The ``n`` largest paid orders per shop among orders paid on ``day``."""
     from ordertide.operators.keyed import top_n_per_group
@@ -378,6 +391,12 @@ def top_paid_from(orders_df: DataFrame, statuses: DataFrame, day: str, n: int) -
     return ranked.select("shop_code", "rank_no", "order_code", "order_pay_amt")
 
 
-def shop_top_two_daily(spark: SparkSession, base_dir: str, day: str = "2026-03-15", n: int = 2) -> DataFrame:
-    """The two largest paid orders per shop on one day, keyed by shop and rank."""
+def shop_top_paid(spark: SparkSession, base_dir: str, day: str = "2026-03-15", n: int = 2) -> DataFrame:
+    """The ``n`` largest paid orders per shop on one day."""
     return top_paid_from(*_current_pair(spark, base_dir), day, n)
+
+
+def shop_top_two_daily(spark: SparkSession, base_dir: str, day: str = "2026-03-15", n: int = 2) -> DataFrame:
+    """The largest paid orders per shop on one day, written to serving table
+    ``shop_top_serving`` under shop and rank."""
+    return refresh_table(spark, shop_top_paid(spark, base_dir, day, n), "shop_top_serving", ["shop_code", "rank_no"])

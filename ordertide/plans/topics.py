@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators import changes, keyed
+from ordertide.sinks.serving import refresh_table
 from ordertide.sources import json_topics as J
 from ordertide.sources.tables import read_table
 
@@ -107,10 +108,12 @@ def latest_amount_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def order_type_amount_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Newest paid amount summed per order type, with a serving row key."""
+    """Newest paid amount summed per order type, written to serving table
+    ``order_type_serving``."""
     j = latest_amount_status_upsert(spark, base_dir)
     g = j.groupBy("order_type").agg(F.sum("pay_amt").cast("decimal(38,2)").alias("pay_amt"))
-    return g.select(F.coalesce(F.col("order_type").cast("string"), F.lit("")).alias("rowkey"), "order_type", "pay_amt")
+    rows = g.select(F.coalesce(F.col("order_type").cast("string"), F.lit("")).alias("rowkey"), "order_type", "pay_amt")
+    return refresh_table(spark, rows, "order_type_serving", ["rowkey"])
 
 
 def latest_amount_status_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 
 from ordertide.plans import express, lines, orders, rates, topics, warehouse
 
-NATIVE = [orders.area_sales, orders.area_customers, orders.area_sales_report, orders.effective_orders,
-          orders.daily_area_report_diff, orders.shop_top_two_daily, orders.warehouse_revenue_report,
+NATIVE = [orders.area_sales, orders.area_customers, orders.area_report, orders.effective_orders,
+          orders.daily_area_report_diff, orders.shop_top_paid, orders.warehouse_revenue,
           lines.order_status_latest_pairs, lines.order_detail_enrich, lines.order_running_payment,
           lines.order_running_extremes, lines.payment_window_lateness, lines.dispatch_ship_match,
           lines.platform_type_enrich, topics.upsert_log_ingest, topics.latest_amount_status_upsert,
