@@ -83,3 +83,22 @@ def day_range(start: Column, end: Column) -> Column:
     end comes first (``sequence`` would otherwise count down)."""
     s, e = F.to_date(start), F.to_date(end)
     return F.when(e >= s, F.sequence(s, e, F.expr("interval 1 day"))).otherwise(F.array().cast("array<date>"))
+
+
+def in_daily_range(ts: Column, start: str, end: str) -> Column:
+    """Whether the time of day lies between two times, neither included.
+
+    A range whose end comes before its start runs over midnight.
+    """
+    def seconds(text: str) -> int:
+        hours, minutes, rest = map(int, text.split(":"))
+        return hours * 3600 + minutes * 60 + rest
+
+    of_day = F.pmod(F.unix_micros(ts), F.lit(MS_PER["day"] * 1000))
+    after, before = of_day > seconds(start) * 1_000_000, of_day < seconds(end) * 1_000_000
+    return after & before if seconds(start) <= seconds(end) else after | before
+
+
+def month_range(start: Column, end: Column) -> Column:
+    """First days of all months from start's to end's, both included; ``start`` must not lie after ``end``."""
+    return F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month"))

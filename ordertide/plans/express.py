@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.calendar import day_range
+from ordertide.functions.calendar import day_range, month_range
 from ordertide.operators import keyed
 from ordertide.operators.sequence import neighbors
 from ordertide.sinks.topics import debezium_records
@@ -38,13 +38,49 @@ def express_current_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_from(changelog(spark, base_dir))
 
 
+def contract_ranges(contracts: DataFrame) -> DataFrame:
+    """Courier contracts with readable first and last times."""
+    fmt = F.lit("yyyy-MM-dd HH:mm:ss")
+    return contracts.select(KEY, "express_code", F.try_to_timestamp("start_time", fmt).alias("start"),
+                            F.try_to_timestamp("end_time", fmt).alias("end")).dropna(subset=["start", "end"])
+
+
 def express_active_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per courier contract and calendar day of its validity range."""
-    cur = express_current_rows(spark, base_dir)
-    fmt = F.lit("yyyy-MM-dd HH:mm:ss")
-    s, e = F.try_to_timestamp("start_time", fmt), F.try_to_timestamp("end_time", fmt)
-    return (cur.where(s.isNotNull() & e.isNotNull())
-            .select(KEY, F.explode(day_range(s, e)).alias("day")))
+    ranges = contract_ranges(express_current_rows(spark, base_dir))
+    return ranges.select(KEY, F.explode(day_range(F.col("start"), F.col("end"))).alias("day"))
+
+
+def month_coverage(ranges: DataFrame) -> DataFrame:
+    """Contracts and covered days per courier and calendar month.
+
+    Overlapping contracts of a courier are merged into separate stretches
+    first, so each day counts once and no range is expanded into its days.
+    """
+    days = ranges.select("express_code", F.to_date("start").alias("start"), F.to_date("end").alias("end")).where(
+        "start <= end")
+    by_start = Window.partitionBy("express_code").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
+    stretches = (days.withColumn("opens", opens)
+                 .withColumn("stretch", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+                 .groupBy("express_code", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+
+    def by_month(of: DataFrame) -> DataFrame:
+        return of.select("express_code", "start", "end",
+                         F.explode(month_range(F.col("start"), F.col("end"))).alias("month"))
+
+    covered = F.datediff(F.least("end", F.last_day("month")), F.greatest("start", "month")) + 1
+    parts = by_month(days).select("express_code", "month", F.lit(1).alias("contracts"), F.lit(0).alias("days"))
+    parts = parts.unionByName(by_month(stretches).select(
+        "express_code", "month", F.lit(0).alias("contracts"), covered.alias("days")))
+    return parts.groupBy("express_code", "month").agg(F.sum("contracts").alias("contract_cnt"),
+                                                      F.sum("days").cast("int").alias("covered_days"))
+
+
+def express_month_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days of each month every courier is under contract."""
+    return month_coverage(contract_ranges(express_current_rows(spark, base_dir)))
 
 
 def replication_records(log: DataFrame) -> DataFrame:

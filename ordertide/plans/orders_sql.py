@@ -21,6 +21,7 @@ firsts AS (
                       AND e.payload = v.payload AND e.kafka_offset < v.kafka_offset)),
 elems AS (
   SELECT kafka_partition, kafka_offset, payload->>'$.table' AS tbl, payload->>'$.type' AS type,
+         TRY_CAST(payload->>'$.es' AS BIGINT) AS es,
          i AS pos, payload->'$.data'->(i::INTEGER) AS e
   FROM firsts, range(CAST(json_array_length(payload->'$.data') AS BIGINT)) t(i))
 """

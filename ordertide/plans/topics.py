@@ -3,7 +3,7 @@ upsert log, and the amount and status-code topics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators import changes, keyed
@@ -34,6 +34,25 @@ def order_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.ingest_order_log(records(spark, base_dir))[1]
 
 
+def daily_spend(log: DataFrame) -> DataFrame:
+    """Orders and amount per user and day, with the month's amount so far."""
+    days = (log.where("log_ts is not null and user_id is not null")
+            .groupBy("user_id", F.to_date("log_ts").alias("day"))
+            .agg(F.count("*").alias("order_cnt"), F.sum("order_amount").alias("amount")))
+    month = Window.partitionBy("user_id", F.trunc("day", "month")).orderBy("day")
+    return days.withColumn("month_amount", F.sum("amount").over(month))
+
+
+def user_spend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily spend per user from the order log, written to table ``user_spend_daily`` by day.
+
+    The producer sometimes writes a record twice under a new offset, so a
+    partition's records with equal text count once.
+    """
+    log = records(spark, base_dir).where("topic = 'app.order_log'").dropDuplicates(["kafka_partition", "record_value"])
+    return refresh_table(spark, daily_spend(J.parse_order_log(log)[0]), "user_spend_daily", ["user_id"], ["day"])
+
+
 def order_log_json_from(log: DataFrame) -> DataFrame:
     from ordertide.sinks.topics import to_json_records
     value = F.struct("user_id", "order_amount",

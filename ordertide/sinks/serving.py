@@ -29,21 +29,23 @@ def write_serving_table(spark: SparkSession, rows: DataFrame, name: str, path: s
     return target
 
 
-def refresh_table(spark: SparkSession, rows: DataFrame, name: str, key: list[str]) -> DataFrame:
+def refresh_table(spark: SparkSession, rows: DataFrame, name: str, key: list[str],
+                  split_by: list[str] | None = None) -> DataFrame:
     """Make ``rows`` the contents of serving table ``name`` and return them as stored.
 
     Every refresh writes a new folder, sorted by ``key`` within its files so
     that lookups skip most of them, and then points the table at it.  Readers
     see the old rows or the new ones, never a mixture, and a key that lost all
-    its rows is gone.  Repeating a refresh changes nothing.
+    its rows is gone.  Repeating a refresh changes nothing.  ``split_by`` names
+    columns to lay the files out by, one folder for each of their values.
     """
     path = f"{job_folder(spark, name)}/rows"
-    rows.sortWithinPartitions(*key).write.parquet(path)
+    rows.sortWithinPartitions(*(split_by or []), *key).write.partitionBy(*(split_by or [])).parquet(path)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def scan_keyed_table(spark: SparkSession, path: str, family: str) -> DataFrame:

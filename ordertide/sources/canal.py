@@ -14,6 +14,8 @@ row key are assumed to live on one topic partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,13 +105,12 @@ def _elements(messages: DataFrame, table, with_hash: bool) -> DataFrame:
         *extra)
 
 
-def decode_changes(messages: DataFrame, table: str, columns) -> DataFrame:
-    """Typed changelog of one table.
+def change_rows(messages: DataFrame, table: str, columns) -> DataFrame:
+    """Typed changelog of one table, with a message's exact copies repeated.
 
     INSERT gives ``+I``, DELETE ``-D``; an UPDATE element gives ``-U`` with the
     previous row (the element overlaid with ``old`` at the same position) and
-    ``+U`` with the element.  Exact copies of a message (same topic, partition
-    and offset) are read once; redeliveries under new offsets are kept.
+    ``+U`` with the element.
     """
     elems = _elements(messages, table, with_hash=False)
     ops = (F.when(F.col("type") == "UPDATE", F.array(F.lit("-U"), F.lit("+U")))
@@ -117,29 +118,35 @@ def decode_changes(messages: DataFrame, table: str, columns) -> DataFrame:
            .otherwise(F.array(F.lit("-D"))))
     exploded = elems.select("*", F.explode(ops).alias("op"))
     old_elem = F.element_at(F.col("old_rows"), F.col("elem_pos") + 1)
-    rows = exploded.select(
+    return exploded.select(
         *image_columns(columns, F.col("elem"), old_elem, F.col("op") == "-U"),
         "op", "kafka_partition", "kafka_offset",
         F.col("elem_pos").cast("int").alias("elem_pos"), "commit_ts", "topic")
-    return (rows.dropDuplicates(["topic", "kafka_partition", "kafka_offset", "elem_pos", "op"])
+
+
+def decode_changes(messages: DataFrame, table: str, columns) -> DataFrame:
+    """``change_rows`` with exact copies of a message (same topic, partition
+    and offset) read once; redeliveries under new offsets are kept."""
+    return (change_rows(messages, table, columns)
+            .dropDuplicates(["topic", "kafka_partition", "kafka_offset", "elem_pos", "op"])
             .drop("topic"))
 
 
-def change_firsts(messages: DataFrame, table: str, columns, key: str) -> DataFrame:
+def change_firsts(messages: DataFrame, table: str, columns, key: str, also: Sequence[str] = ()) -> DataFrame:
     """First occurrence of every distinct change: one row per (key, topic,
     partition, payload hash, element position) with its image and first
     offset.  Redeliveries collapse onto their first occurrence.  Rows from
     several batches of messages can be merged with ``merge_firsts``."""
-    return multi_change_firsts(messages, {table: (columns, key)}).drop("tbl")
+    return multi_change_firsts(messages, {table: (columns, key)}, also).drop("tbl")
 
 
-def multi_change_firsts(messages: DataFrame, specs: dict) -> DataFrame:
+def multi_change_firsts(messages: DataFrame, specs: dict, also: Sequence[str] = ()) -> DataFrame:
     """``change_firsts`` for several tables from one parse of the messages.
 
     ``specs`` maps a table name to ``(columns, key)``.  The image carries the
     union of all tables' columns (absent ones are null) and the key is kept
     as text, so one aggregation serves every table; select a table's rows
-    with ``tbl``.
+    with ``tbl``.  ``also`` names message columns to carry in the image.
     """
     elems = _elements(messages, list(specs), with_hash=True)
     union_cols: dict = {}
@@ -148,7 +155,7 @@ def multi_change_firsts(messages: DataFrame, specs: dict) -> DataFrame:
             union_cols.setdefault(n, t)
     image = F.struct(
         F.when(F.col("type") == "DELETE", F.lit("-D")).otherwise(F.lit("+")).alias("op"),
-        F.col("tbl").alias("tbl"),
+        F.col("tbl").alias("tbl"), *also,
         *image_columns(list(union_cols.items()), F.col("elem")))
     key = None
     for tbl, (cols, k) in specs.items():

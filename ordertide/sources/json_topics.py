@@ -47,8 +47,12 @@ def ingest_order_log(records: DataFrame, name: str = "app.order_log"):
     whose ``log_ts`` does not parse is kept with a null time and also
     quarantined for inspection.
     """
-    t = topic(records, name)
-    p = t.withColumn("_p", parse_object(F.col("record_value"), ["user_id", "order_amount", "log_ts"]))
+    return parse_order_log(topic(records, name))
+
+
+def parse_order_log(records: DataFrame):
+    """``ingest_order_log`` for records of that topic which are known to be distinct."""
+    p = records.withColumn("_p", parse_object(F.col("record_value"), ["user_id", "order_amount", "log_ts"]))
     ok = valid(F.col("_p"), F.col("record_value"))
     rows = p.where(ok).select(
         F.col("_p.user_id").alias("user_id"),
