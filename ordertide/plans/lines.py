@@ -228,9 +228,8 @@ def order_latest_payment(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.latest_per_key(o, ["order_code"], ["timestamp1", "line_no"])
 
 
-def order_status_stale_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Joined order-status rows that do not go back in time."""
-    o, s = _orders_statuses(spark, base_dir)
+def kept_pairs(o: DataFrame, s: DataFrame) -> DataFrame:
+    """Joined order and status lines that do not go back in time."""
     kept = joins.stale_pair_filter(o, s, "order_code", "timestamp1", "timestamp2", DAY_US)
     oc = o.select(F.col("line_no").alias("l_line_no"), "payment", "platform", "timestamp1")
     sc = s.select(F.col("line_no").alias("r_line_no"), "pay_time", "handle_type", "timestamp2")
@@ -240,12 +239,22 @@ def order_status_stale_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
                     "pay_time", "handle_type", "timestamp2")
 
 
-def platform_latest_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payment per platform over each order's latest kept pair."""
-    p = order_status_stale_pairs(spark, base_dir).withColumn(
+def order_status_stale_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joined order-status rows that do not go back in time."""
+    return kept_pairs(*_orders_statuses(spark, base_dir))
+
+
+def latest_kept_pairs(o: DataFrame, s: DataFrame) -> DataFrame:
+    """Each order's kept pair with the latest pay time."""
+    p = kept_pairs(o, s).withColumn(
         "_hi", F.greatest("order_line_no", "status_line_no")).withColumn(
         "_lo", F.least("order_line_no", "status_line_no"))
-    latest = keyed.latest_per_key(p, ["order_code"], ["pay_time", "_hi", "_lo"])
+    return keyed.latest_per_key(p, ["order_code"], ["pay_time", "_hi", "_lo"])
+
+
+def platform_latest_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment per platform over each order's latest kept pair."""
+    latest = latest_kept_pairs(*_orders_statuses(spark, base_dir))
     return latest.groupBy("platform").agg(F.sum(F.col("payment").cast("double")).alias("payment"))
 
 

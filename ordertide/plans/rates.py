@@ -12,6 +12,11 @@ RATE_SCHEMA = "line_no bigint, currency string, conversion_rate decimal(32,2), u
 ORDER_SCHEMA = "order_id string, price decimal(32,2), currency string, order_time timestamp"
 
 
+def typed(rows: DataFrame, schema: str) -> DataFrame:
+    """The schema's columns of ``rows``, cast to its types."""
+    return rows.select([F.col(name).cast(kind).alias(name) for name, kind in map(str.split, schema.split(", "))])
+
+
 def converted_from(orders: DataFrame, rates: DataFrame) -> DataFrame:
     j = asof_join(orders, rates, ["currency"], "order_time", "update_time", ["line_no"], ["conversion_rate"])
     return j.select("order_id", "price", "currency", "conversion_rate", "order_time",
@@ -21,8 +26,5 @@ def converted_from(orders: DataFrame, rates: DataFrame) -> DataFrame:
 def rate_conversion_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each priced order with the rate in force at its order time (inclusive;
     the later file line wins a tie on update time)."""
-    rates = read_table(spark, base_dir, "currency_rates").selectExpr(
-        *[f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}" for c in RATE_SCHEMA.split(", ")])
-    orders = read_table(spark, base_dir, "rate_orders").selectExpr(
-        *[f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}" for c in ORDER_SCHEMA.split(", ")])
-    return converted_from(orders, rates)
+    return converted_from(typed(read_table(spark, base_dir, "rate_orders"), ORDER_SCHEMA),
+                          typed(read_table(spark, base_dir, "currency_rates"), RATE_SCHEMA))
