@@ -82,3 +82,11 @@ def test_month_coverage_merges_overlaps(spark):
     rows = express.month_coverage(ranges).orderBy("express_code", "month").collect()
     assert [(r.express_code, r.month.month, r.contract_cnt, r.covered_days) for r in rows] == [
         (None, 2, 1, 1), (9, 1, 1, 7), (9, 2, 1, 29), (9, 3, 2, 12)]
+
+
+def test_delay_percentiles_lie_within_a_hundredth_of_the_ranks(spark):
+    steps = [("INSERT", "2", None, second) for second in range(100)]
+    row, = history.change_delays(messages(spark, steps)).collect()
+    assert row.message_cnt == 100
+    assert 49_000 <= row.max_delay_ms - row.p50_delay_ms <= 51_000
+    assert 0 <= row.max_delay_ms - row.p99_delay_ms <= 2_000
