@@ -49,8 +49,10 @@ def _families(sets: DataFrame) -> DataFrame:
 
     Two linked texts share at least SHARED retained values, so they also share
     one among the rarest SKETCH - SHARED + 1 of either text.  Only those enter
-    the lists, which keeps passages that many texts quote out of them.  All
-    members of a list point at its smallest member.
+    the lists, which keeps passages that many texts quote out of them.  A text
+    of up to 0.75 * SKETCH shingles is linked only with texts whose sketches
+    are complete as well, so a quarter of its values and one more are enough.
+    All members of a list point at its smallest member.
     """
     values = sets.select("node", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
@@ -58,7 +60,7 @@ def _families(sets: DataFrame) -> DataFrame:
     # Values of one text alone are its rarest and come first; they only push the others back.
     rank = F.row_number().over(Window.partitionBy("node").orderBy("df", "value"))
     alone = F.col("k") - F.count("*").over(Window.partitionBy("node"))
-    allowed = F.when(F.col("k") < SKETCH, F.floor(F.col("k") * 0.25) + 1).otherwise(SKETCH - SHARED + 1)
+    allowed = F.when(F.col("k") <= 0.75 * SKETCH, F.floor(F.col("k") * 0.25) + 1).otherwise(SKETCH - SHARED + 1)
     listed = materialise(met.withColumn("place", rank + alone).where(F.col("place") <= allowed).select("node", "value"))
     heads = listed.groupBy("value").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     return connected(listed.join(heads, "value").select(F.col("node").alias("a"), F.col("head").alias("b")))

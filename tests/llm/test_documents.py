@@ -58,6 +58,19 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, found)) == sorted((i, len(sets[i]), group[i], group[i] == i) for i, _ in rows)
 
 
+def test_short_texts_meet_longer_near_copies(spark):
+    """Texts of 49 to 68 shingles inside texts of up to a third more, around the length of a sketch."""
+    rng, rows = random.Random(7), []
+    for short in range(49, 69):
+        for _ in range(8):
+            long = short * 4 // 3 - rng.randint(0, 1)
+            said = [f"{len(rows)}w{i}" for i in range(long + 4)]
+            rows += [(len(rows), " ".join(said[:short + 4])), (len(rows) + 1, " ".join(said))]
+    sets, group = brute_groups(rows)
+    found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == sorted((i, len(sets[i]), group[i], group[i] == i) for i, _ in rows)
+
+
 def test_near_duplicates_of_nothing_and_without_id(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
     found = near_duplicates.near_duplicates(frame(spark, [(None, "a b c d e f"), (3, "a b c d e f")])).collect()
