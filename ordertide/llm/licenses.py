@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: License notices as they stand in files and on pages, by SPDX identifier.
+#: License notices as they stand in files and on pages, by SPDX identifier; reserved rights and copyright lines, which
+#: have none, by names of their own.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at"),
@@ -37,14 +38,18 @@ NOTICES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
                 "to this work"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("All-rights-reserved", "All rights reserved"),
+    ("Copyright", "Copyright (c) 2024"),
 ]
+#: A copyright line of any year, with or without its sign, within three words.
+COPYRIGHT_LINE = r"^(.* )?copyright (c )?(19|20)[0-9]{2}( .*)?$"
 SHINGLE = 3
 #: Share of a template's shingles that a window must hold.
 CONTAINED = 0.8
 #: Every window that can hold CONTAINED of a template has one of these word beginnings.
 SIGNS = ("licens", "software", "permission", "redistribut", "copyright", "binary", "rights")
 #: Window lengths in words; each serves templates of 3/8 to 3/4 of its length, and windows start every quarter length.
-WINDOWS = (8, 16, 32, 64)
+WINDOWS = (4, 8, 16, 32, 64)
 #: Bands of one hash each.  A template of 3/8 of a window, of which 0.8 is there, has a similarity of at least 0.25 with
 #: the window, so one band in 32 agrees with a probability of 1 - 0.75 ** 32 = 0.9999.
 BANDS = 32
@@ -55,8 +60,11 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))),
-                                        lambda i: F.array_join(F.slice(words, i, SHINGLE), " ")))
+    """Distinct runs of SHINGLE words; those with a copyright line are all the same."""
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))),
+                       lambda i: F.array_join(F.slice(words, i, SHINGLE), " "))
+    return F.array_distinct(F.transform(runs, lambda run: F.when(
+        run.contains("copyright ") & run.rlike(COPYRIGHT_LINE), "copyright year").otherwise(run)))
 
 
 def _bands(shingles: Column) -> Column:

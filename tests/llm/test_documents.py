@@ -204,6 +204,15 @@ def test_license_notices(spark):
     assert not {i for i, _ in found} & {100, 101, 102, 103}
 
 
+def test_reserved_rights_and_copyright_lines(spark):
+    around = [("", ""), ("one two three four five ", " six seven eight nine ten"), ("a b ", ""), ("", " a b c")]
+    rows = [(i, f"{a}All rights reserved.{b}") for i, (a, b) in enumerate(around)]
+    rows += [(10 + i, f"{a}{line}{b}") for i, (a, b) in enumerate(around) for line in ("Copyright (c) 1999", "© Copyright 2021")]
+    rows += [(20, "Copyright © 2019-2023 Example Ltd. All Rights Reserved"), (21, "all rights were reserved by copyright law")]
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(frame(spark, rows)).collect()}
+    assert found == {(i, "All-rights-reserved") for i in (0, 1, 2, 3, 20)} | {(i, "Copyright") for i in (10, 11, 12, 13, 20)}
+
+
 def test_every_matching_window_has_a_sign():
     for _, notice in licenses.NOTICES:
         words = re.findall(r"\w+", notice.lower())
