@@ -55,12 +55,32 @@ def _put(layout: str, symbols: str) -> str:
     return "".join(next(rest) if c.isalnum() else c for c in layout)
 
 
+def _case(c: str) -> tuple[bool, bool, bool]:
+    return c.isdecimal(), c.islower(), c.isupper()
+
+
+class Alphabets(dict):
+    """Letters or digits of one case among the ASCII characters, or among 256 code points beyond them."""
+
+    def __missing__(self, key: tuple[int, tuple]) -> str:
+        first, case = key
+        points = range(128) if not first else range(max(first, 128), (first | 255) + 1)
+        self[key] = found = "".join(c for c in map(chr, points) if c.isalnum() and _case(c) == case)
+        return found
+
+    def of(self, c: str) -> str:
+        """The characters that may stand for ``c``."""
+        return self[0 if c.isascii() else max(ord(c) & ~255, 128), _case(c)]
+
+
+ALPHABETS = Alphabets()
+
+
 def _characters(text: str, key: bytes, kind: str) -> str:
     """Permute letters and digits within their classes; a hexadecimal text stays one."""
-    plain = [c for c in text if c.isascii() and c.isalnum()]
+    plain = [c for c in text if c.isalnum()]
     hexadecimal = len(plain) >= 16 and not set(plain) - set("0123456789abcdef")
-    classes = ["0123456789abcdef" if hexadecimal else "0123456789" if c.isdigit() else
-               "abcdefghijklmnopqrstuvwxyz" if c.islower() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for c in plain]
+    classes = ["0123456789abcdef" if hexadecimal else ALPHABETS.of(c) for c in plain]
     value, size = 0, 1
     for c, symbols in zip(plain, classes):
         value, size = value * len(symbols) + symbols.index(c), size * len(symbols)
@@ -151,13 +171,19 @@ def _email(m: re.Match, key: bytes) -> str:
     return f"{_characters(name, key, 'email')}@{domain}"
 
 
+#: Letters of scripts without blanks (Thai to Khmer, Chinese, Japanese), whose text runs on into an address.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: A name in other letters starts after such text; a name that ends in such letters is taken with all before it.
+NAME = (rf"(?:(?:(?<![\w.%+-])|(?<=[{UNSPACED}]))(?:[^\W{UNSPACED}]|[.%+-]){{1,64}}|"
+        rf"(?<![\w.%+-])[\w.%+-]{{0,63}}[{UNSPACED}])")
+
 #: Kind, a substring or pattern that any text with such a value has, the value's pattern and its pseudonym.  What an
 #: earlier kind takes is closed to later ones; a pseudonym of None says that the value failed its validation.
 KINDS = [(kind, re.compile(hint), re.compile(pattern), make) for kind, hint, pattern, make in (
     ("secret", r"[=:]\s?[\"']?\w{8}", r"(?i:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]"
      r"\s{0,3}[\"']?(?P<value>[\w+/.~-]{8,512})", _secret),
     ("access key", "A[KS]IA", r"\bA[KS]IA[0-9A-Z]{16}\b", _access_key),
-    ("email", "@", r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
+    ("email", "@", NAME + r"@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9_])", _email),
     ("iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b", _iban),
     ("ip address", r"\d\.\d", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     ("date", r"\d[-/.]\d", r"(?<![\d/.-])(?:\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2\d{4})(?![-/.]?\d)", _date),

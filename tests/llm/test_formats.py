@@ -5,6 +5,7 @@ import hashlib
 import json
 import os
 import random
+import re
 
 import pytest
 
@@ -36,6 +37,19 @@ def test_pseudonyms_keep_their_format_and_link(spark):
     assert (found[3].text, found[4].text, found[5].text) == (None, "plain 1234 text", "")
 
 
+def test_names_and_secrets_in_any_script_are_replaced():
+    # Invented addresses and passwords.
+    for text, kind in (("josé@example.com", "email"), ("用户@example.com", "email"), ("password=contraseña1", "secret"),
+                       ("password=пароль٣٤", "secret")):
+        new, kinds = pseudonyms.pseudonyms(text, KEY)
+        value, made = (re.sub("@.*|.*=", "", x) for x in (text, new))
+        assert kinds == [kind] and made != value and len(made) == len(value)
+        assert [c.isascii() for c in made] == [c.isascii() for c in value]
+        assert pseudonyms.pseudonyms(new, KEY)[1] == kinds
+    linked = pseudonyms.pseudonyms("john@example.com", KEY)[0]
+    assert pseudonyms.pseudonyms("请联系john@example.com谢谢", KEY) == (f"请联系{linked}谢谢", ["email"])
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
