@@ -177,13 +177,13 @@ RUNS = "array<struct<first: int, last: int, start: int, end: int>>"
 
 
 def _joined(runs: Column) -> Column:
-    """Overlapping and repeated runs of words as one, in order."""
+    """Overlapping, adjoining and repeated runs of words as one, in order."""
     def step(done: Column, run: Column) -> Column:
         last = F.element_at(done, -1)
         longer = F.when(run["last"] > last["last"], run).otherwise(last)
         both = F.struct(last["first"].alias("first"), longer["last"].alias("last"), last["start"].alias("start"),
                         longer["end"].alias("end"))
-        meets = (F.size(done) > 0) & (run["first"] <= F.try_element_at(done, F.lit(-1))["last"])
+        meets = (F.size(done) > 0) & (run["first"] <= F.try_element_at(done, F.lit(-1))["last"] + 1)
         return F.when(meets, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))).otherwise(
             F.concat(done, F.array(run)))
 
@@ -245,12 +245,14 @@ def remove_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", w
     passages.  Other columns, null texts and texts without a passage stay as
     they are.
     """
-    columns = docs.columns
+    columns, found = docs.columns, docs
     for number, automaton in enumerate(automata(items, window=window)):
         if number:
-            docs = materialise(docs)  # one automaton at a time in a worker
-        found = docs.withColumn("_found", _passage_finder(automaton)(text_col))
-        passages = F.col("_found.passages")
-        found = found.where(words_in(passages) <= most * F.col("_found.n_words"))
-        docs = found.withColumn(text_col, without_passages(F.col(text_col), passages)).select(*columns)
-    return docs
+            found = materialise(found)  # one automaton at a time in a worker
+        found = found.withColumn("_found", _passage_finder(automaton)(text_col))
+        runs = F.concat("_passages", "_found.passages") if number else F.col("_found.passages")
+        found = found.select(*columns, F.col("_found.n_words").alias("_n_words"), runs.alias("_passages"))
+    if number:
+        found = found.withColumn("_passages", _joined(F.col("_passages")))
+    found = found.where(words_in("_passages") <= most * F.col("_n_words"))
+    return found.withColumn(text_col, without_passages(text_col, "_passages")).select(*columns)

@@ -115,6 +115,24 @@ def test_removed_passages_leave_the_rest(spark):
                     3: "clean text", 4: None}
 
 
+def test_removal_does_not_depend_on_the_number_of_automata(spark, monkeypatch):
+    rng = random.Random(6)
+    say = lambda n: [f"w{rng.randrange(500)}" for _ in range(n)]
+    items = [say(14) for _ in range(30)]
+    rows = []
+    for i in range(60):
+        a, b = rng.sample(items, 2)
+        items.append(a[5:] + b[:5])  # overlaps both where they adjoin
+        rows.append((i, " ".join(say(rng.randint(5, 40)) + a + say(rng.choice([0, 0, 9])) + b) + ", the end"))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = []
+    for size in (contamination.AUTOMATON_WORDS, 250):
+        monkeypatch.setattr(contamination, "AUTOMATON_WORDS", size)
+        left = contamination.remove_passages(frame(spark, rows), table).collect()
+        found.append(sorted((r.doc_id, r.text) for r in left))
+    assert 0 < len(found[0]) < len(rows) and found[0] == found[1]
+
+
 def brute_counts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
