@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ordertide.llm.texts import of_texts, text_function
 
 ROUNDS = 8
+#: Characters of a secret that are permuted as one number.
+SECRET_PART = 512
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
 
@@ -159,7 +161,11 @@ def _date(m: re.Match, key: bytes) -> str | None:
 
 def _secret(m: re.Match, key: bytes) -> str:
     value = m["value"]
-    return m[0][:m.start("value") - m.start()] + _characters(value, key, "secret") + m[0][m.end("value") - m.start():]
+    # Long values go in parts of equal length, because the numbers that stand for them would grow too large.
+    n = -(-len(value) // SECRET_PART)
+    edges = [len(value) * i // n for i in range(n + 1)]
+    made = "".join(_characters(value[a:b], key, "secret") for a, b in zip(edges, edges[1:]))
+    return m[0][:m.start("value") - m.start()] + made + m[0][m.end("value") - m.start():]
 
 
 def _access_key(m: re.Match, key: bytes) -> str:
@@ -177,11 +183,11 @@ UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\u
 NAME = (rf"(?:(?:(?<![\w.%+-])|(?<=[{UNSPACED}]))(?:[^\W{UNSPACED}]|[.%+-]){{1,64}}|"
         rf"(?<![\w.%+-])[\w.%+-]{{0,63}}[{UNSPACED}])")
 
-#: Kind, a substring or pattern that any text with such a value has, the value's pattern and its pseudonym.  What an
+#: Kind, a pattern that every such value matches in part, the value's pattern and its pseudonym.  What an
 #: earlier kind takes is closed to later ones; a pseudonym of None says that the value failed its validation.
 KINDS = [(kind, re.compile(hint), re.compile(pattern), make) for kind, hint, pattern, make in (
-    ("secret", r"[=:]\s?[\"']?\w{8}", r"(?i:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]"
-     r"\s{0,3}[\"']?(?P<value>[\w+/.~-]{8,512})", _secret),
+    ("secret", r"[=:]\s{0,3}[\"']?[\w+/.~-]{8}", r"(?i:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]"
+     r"\s{0,3}[\"']?(?P<value>[\w+/.~-]{8,})", _secret),
     ("access key", "A[KS]IA", r"\bA[KS]IA[0-9A-Z]{16}\b", _access_key),
     ("email", "@", NAME + r"@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9_])", _email),
     ("iban", r"[A-Z]{2}\d\d", r"\b[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b", _iban),
@@ -189,8 +195,8 @@ KINDS = [(kind, re.compile(hint), re.compile(pattern), make) for kind, hint, pat
     ("date", r"\d[-/.]\d", r"(?<![\d/.-])(?:\d{4}([-/.])\d\d?\1\d\d?|\d\d?([-/.])\d\d?\2\d{4})(?![-/.]?\d)", _date),
     ("social security", r"\d-\d\d-\d", r"(?<![\d-])(?P<area>\d{3})-(?P<group>\d\d)-(?P<serial>\d{4})(?![\d-])",
      _social_security),
-    ("card", r"\d{3}", r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)", _card),
-    ("phone", r"\d{3}", r"(?<![\w.+])(?P<code>\+\d{1,3}(?=[ .(-])|1(?=[ .-]))?[ .-]?(?:\(\d{1,4}\)[ .-]?)?"
+    ("card", r"\d(?:[ -]?\d){12}", r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)", _card),
+    ("phone", r"\d\d[ .-]\d\d", r"(?<![\w.+])(?P<code>\+\d{1,3}(?=[ .(-])|1(?=[ .-]))?[ .-]?(?:\(\d{1,4}\)[ .-]?)?"
      r"\d{2,8}(?:[ .-]\d{2,8}){1,4}(?![\w-])", _phone))]
 
 

@@ -50,6 +50,19 @@ def test_names_and_secrets_in_any_script_are_replaced():
     assert pseudonyms.pseudonyms("请联系john@example.com谢谢", KEY) == (f"请联系{linked}谢谢", ["email"])
 
 
+def test_values_alone_in_a_text_are_replaced_as_a_whole():
+    # Invented credentials and numbers; the card number is a well-known example.
+    rng = random.Random(9)
+    long = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFG0123456789") for _ in range(5000))
+    for text, kind in (("api_key=sk-abc123def456", "secret"), ("secret: ab+/cd12EF34", "secret"),
+                       ("token:  abcdefgh12", "secret"), (f"token={long}", "secret"), ("+45 12 34 56 78", "phone"),
+                       ("41 11 11 11 11 11 11 11", "card")):
+        new, kinds = pseudonyms.pseudonyms(text, KEY)
+        assert kinds == [kind] and new != text and len(new) == len(text)
+    same = sum(a == b for a, b in zip(pseudonyms.pseudonyms(f"token={long}", KEY)[0][-4000:], long[-4000:]))
+    assert same < 1000
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
