@@ -18,8 +18,9 @@ from ordertide.llm.texts import of_texts, text_function
 
 #: The sample of a language: so many labelled documents, and so many characters of each.
 SAMPLE_DOCS, SAMPLE_CHARACTERS = 60, 1_500
-#: Letters told apart; rarer ones match nothing.
-ALPHABET = 62
+#: Codes that the automata tell apart.  If the samples have more letters, the last DIGITS codes write the rarer ones as
+#: numbers of several digits, so tables stay narrow and no letter is lost.
+ALPHABET, DIGITS = 62, 32
 #: Texts are parsed in blocks of this length side by side; a block's end closes the phrase in every language alike.
 BLOCK = 512
 NEW_PHRASE = 1 << 30
@@ -111,21 +112,36 @@ def _parse(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.
     return np.array([np.bincount(text, of, len(starts)) for of in phrases])
 
 
+def letter_codes(samples: dict[str, str]) -> dict[str, list[int]]:
+    """One or more codes from 1 to ALPHABET for every letter of the samples, different for each."""
+    found = [c for c, _ in sum((Counter(x) for x in samples.values()), Counter()).most_common()]
+    found.sort(key=lambda c: c != " ")  # every other character stands for a blank, which needs a code of its own
+    plain = len(found) if len(found) <= ALPHABET else ALPHABET - DIGITS
+    codes, length = {c: [i] for i, c in enumerate(found[:plain], 1)}, 1
+    while DIGITS ** length < len(found) - plain:
+        length += 1
+    for number, c in enumerate(found[plain:]):
+        codes[c] = [plain + 1 + number // DIGITS ** place % DIGITS for place in reversed(range(length))]
+    return codes
+
+
 def language_identifier(samples: dict[str, str]) -> Callable[[object], Column]:
     """Column function ``text -> struct<lang_pred, score>``."""
     names, width = list(samples), ALPHABET + 1
-    common = sum((Counter(x) for x in samples.values()), Counter()).most_common(ALPHABET)
-    codes = {c: i for i, (c, _) in enumerate(common, 1)}
-    automata = [PieceAutomaton([codes.get(c, 0) for c in text], width) for text in samples.values()]
+    codes = letter_codes(samples)
+    longest = max(map(len, codes.values()), default=1)
+    automata = [PieceAutomaton([code for c in text for code in codes[c]], width) for text in samples.values()]
     sizes = np.array([np.log2(a.size + 1) for a in automata])
     offsets = np.cumsum([0, *(a.table.size for a in automata)])[:-1]
     table = np.concatenate([np.empty(0, np.int32), *(a.table.ravel() for a in automata)])
 
     def make():
         letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool)
-        known = np.where(letter, 0, codes.get(" ", 0)).astype(np.uint8)
+        known, lengths = np.zeros((len(letter), longest), np.uint8), np.ones(len(letter), np.uint8)
+        known[~letter, 0] = codes.get(" ", [0])[0]
         for c, code in codes.items():
-            known[ord(c)] = code
+            known[ord(c), :len(code)] = code
+            lengths[ord(c)] = len(code)
 
         def some(texts: list[bytes]) -> list[tuple]:
             points = [np.frombuffer(t.decode().lower().encode("utf-32-le"), np.uint32) for t in texts]
@@ -135,7 +151,10 @@ def language_identifier(samples: dict[str, str]) -> Callable[[object], Column]:
             blank = ~letter[points]
             kept = ~(blank & np.r_[False, blank[:-1]])
             ends = np.r_[0, np.cumsum(kept)][ends]
-            phrases = _parse(known[points[kept]], np.r_[0, ends[:-1]], ends, table, offsets, width) * sizes[:, None]
+            points = points[kept]
+            written = known[points][np.arange(longest) < lengths[points][:, None]]
+            ends = np.r_[0, np.cumsum(lengths[points], dtype=np.int64)][ends]
+            phrases = _parse(written, np.r_[0, ends[:-1]], ends, table, offsets, width) * sizes[:, None]
             best = phrases.argmin(axis=0)
             first, second = np.partition(phrases, 1, axis=0)[:2] if len(names) > 1 else (phrases[0], np.inf)
             score = 1 - first / np.maximum(second, 1)

@@ -180,6 +180,16 @@ def test_held_out_languages_are_recognised(spark):
     assert {r.lang_pred for r in language.identify_language(docs, docs.limit(0)).collect()} == {"und"}
 
 
+def test_languages_in_many_scripts_are_recognised(spark):
+    rng = random.Random(3)
+    letters = {"latin": (0x61, 26), "greek": (0x3B1, 25), "cyrillic": (0x430, 32), "han": (0x4E00, 900), "other han": (0x5200, 900)}
+    rows = [(i, speech(rng, [chr(first + k) for k in range(n)], 8 if lang == "latin" and i < 20 else 60), lang)
+            for i in range(40) for lang, (first, n) in letters.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(docs.where("doc_id >= 20"), docs.where("doc_id < 20")).collect()
+    assert [r.lang_pred for r in found] == [lang for i, _, lang in rows if i >= 20]
+
+
 def test_lattice_adds_up_all_segmentations():
     import math
     weights = {f"<0x{b:02X}>": math.log(1e-4) for b in range(256)}
