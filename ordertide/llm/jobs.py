@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ordertide.llm import (chat, contamination, language, licenses, likelihood, near_duplicates, pseudonyms, quality,
-                           tokens, warc)
+                           sequences, tokens, warc)
+from ordertide.session import checkpoint_root
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -75,3 +78,13 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Every web page as found in the archives written from the table."""
     return warc.archive_pages(_table(spark, base, "pages"))
+
+
+def document_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Place, size and checksum of every document's token sequence, read back from the record files and their index."""
+    folder = f"{checkpoint_root(spark)}/sequences-{uuid.uuid4().hex}"
+    sequences.write_sequences(_table(spark, base, "documents"), folder)
+    sequences.write_index(spark, folder)
+    found = sequences.read_sequences(spark, folder).select("file", "offset", F.crc32("ids").alias("ids_crc32"))
+    return found.join(sequences.read_index(spark, folder), ["file", "offset"]).select(
+        "doc_id", "start", "n_tokens", "ids_crc32")
