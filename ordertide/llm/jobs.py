@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ordertide.llm import (chat, contamination, language, licenses, likelihood, near_duplicates, pseudonyms, quality,
-                           sequences, tokens, warc)
+                           repetition, sequences, tokens, warc)
 from ordertide.session import checkpoint_root
 
 
@@ -88,3 +88,16 @@ def document_sequences(spark: SparkSession, base: str) -> DataFrame:
     found = sequences.read_sequences(spark, folder).select("file", "offset", F.crc32("ids").alias("ids_crc32"))
     return found.join(sequences.read_index(spark, folder), ["file", "offset"]).select(
         "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Number of repeated stretches in every text, the longest of them, and digests of all and of the collapsed text."""
+    found = repetition.collapse_repetition(docs)
+    longest = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda best, run: F.when(
+        best.length >= run.length, best).otherwise(run))
+    line = lambda run: F.concat_ws(",", run.start, run.length, run.period)
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
