@@ -378,16 +378,21 @@ def warehouse_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_table(spark, warehouse_revenue(spark, base_dir), "warehouse_revenue_serving", ["warehouse_name"])
 
 
-def top_paid_from(orders_df: DataFrame, statuses: DataFrame, day: str, n: int) -> DataFrame:
-    """The ``n`` largest paid orders per shop among orders paid on ``day``."""
-    from ordertide.operators.keyed import top_n_per_group
+def paid_orders_from(orders_df: DataFrame, statuses: DataFrame, day: str) -> DataFrame:
+    """Orders with an amount above zero that were paid on ``day``."""
     start = F.to_timestamp(F.lit(day))
     paid_that_day = statuses.where((F.col("pay_time") >= start)
                                    & (F.col("pay_time") < start + F.expr("interval 1 day")))
-    cand = (orders_df.where(F.col("order_pay_amt") > 0)
+    return (orders_df.where(F.col("order_pay_amt") > 0)
             .select("shop_code", "order_code", "order_pay_amt")
             .join(paid_that_day.select("order_code"), "order_code", "left_semi"))
-    ranked = top_n_per_group(cand, ["shop_code"], [F.col("order_pay_amt").desc(), F.col("order_code").asc()], n)
+
+
+def top_paid_from(orders_df: DataFrame, statuses: DataFrame, day: str, n: int) -> DataFrame:
+    """The ``n`` largest paid orders per shop among orders paid on ``day``."""
+    from ordertide.operators.keyed import top_n_per_group
+    ranked = top_n_per_group(paid_orders_from(orders_df, statuses, day), ["shop_code"],
+                             [F.col("order_pay_amt").desc(), F.col("order_code").asc()], n)
     return ranked.select("shop_code", "rank_no", "order_code", "order_pay_amt")
 
 

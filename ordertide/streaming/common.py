@@ -76,8 +76,9 @@ class BatchLog:
                 self._committed = []
         return list(self._committed)
 
-    def read(self, upto: int | None = None, schema: str | None = None) -> DataFrame | None:
-        ids = [b for b in self.committed() if upto is None or b <= upto]
+    def read(self, upto: int | None = None, schema: str | None = None, only: int | None = None) -> DataFrame | None:
+        """Rows of all committed batches, of those up to one, or of one alone."""
+        ids = [b for b in self.committed() if (upto is None or b <= upto) and only in (None, b)]
         if not ids:
             return None
         r = self.spark.read.option("basePath", f"{self.path}/data")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.plans import topics as T
+from ordertide.sinks.keyed_table import matching
 from ordertide.sinks.topics import to_json_records
 from ordertide.sources import json_topics as J
 from ordertide.streaming.common import BatchLog, VersionedTable, run_to_end, table_stream
-from ordertide.streaming.orders import _null_safe_semi
 
 ROW_DDL = "order_code string, shop_name string, order_status bigint, pay_amt decimal(12,2)"
 
@@ -48,12 +48,12 @@ class ShopSumJob:
         now = self._current()
         shops = (before_all.join(keys, "order_code", "left_semi").select("shop_name")
                  .unionByName(now.join(keys, "order_code", "left_semi").select("shop_name")).distinct())
-        fresh = T.shop_status_sum_from(_null_safe_semi(now, shops, ["shop_name"]), self.status)
+        fresh = T.shop_status_sum_from(matching(now, shops, ["shop_name"]), self.status)
         old = self.serving.read(before=batch_id)
-        new = fresh if old is None else _null_safe_semi(old, shops, ["shop_name"], "left_anti").unionByName(fresh)
+        new = fresh if old is None else matching(old, shops, ["shop_name"], "left_anti").unionByName(fresh)
         self.serving.write(new, batch_id)
         # Keyed log of changed shops: the new sum, or a tombstone for an emptied shop.
-        gone = _null_safe_semi(shops, fresh, ["shop_name"], "left_anti")
+        gone = matching(shops, fresh, ["shop_name"], "left_anti")
         recs_out = (to_json_records(fresh, F.struct("shop_name", "pay_amt"), F.struct("shop_name"))
                     .select("key", "value")
                     .unionByName(gone.select(F.to_json(F.struct("shop_name"), {"ignoreNullFields": "false"}).alias("key"),

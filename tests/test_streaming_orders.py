@@ -53,9 +53,9 @@ def test_area_report_stream_restart(spark, split_feed, odd):
     # Replaying the last batch (same rows, same id) rewrites the same folders
     # and changes nothing.
     job = S.AreaReportJob(spark, root)
-    last = max(job.serving.log.committed())
+    last = max(b for _, b in job.sales.runs())
     job(spark.read.parquet(f"{stage}/part3"), last)
-    same_rows(job.serving.read(), P.area_sales_report(spark, odd))
+    same_rows(job.report(), P.area_sales_report(spark, odd))
 
 
 def test_top_two_stream_restart(spark, split_feed, odd):
