@@ -12,19 +12,23 @@ high half of that id, then the token ids.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from ordertide.llm.texts import text_function
+from ordertide.llm.tokens import WordBpe, _byte_letters
 
 #: Bytes of text that make one file, about.
 FILE_BYTES = 64 << 20
+#: Records that are made or checked together, and the size (bytes of text or words) after which a block of them ends.
+BLOCK_RECORDS, BLOCK_SIZE = 1000, 1 << 20
 #: Words that one checksum step takes from every record at once.
 CHUNK = 32
 HEAD_WORDS = 3
@@ -84,6 +88,16 @@ def masked_checksums(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
 
 
+def blocks(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Neighbouring records that are handled together, so that memory doesn't grow with their number."""
+    sums, first = np.cumsum(lengths), 0
+    while first < len(lengths):
+        before = sums[first - 1] if first else 0
+        last = max(first + 1, min(first + BLOCK_RECORDS, int(np.searchsorted(sums, before + BLOCK_SIZE, "right"))))
+        yield first, last
+        first = last
+
+
 def frame(payloads: list[bytes]) -> list[bytes]:
     """The record of each payload, whose length is a multiple of four above zero."""
     sizes = np.array([len(p) for p in payloads], np.int64)
@@ -117,33 +131,54 @@ def payloads(file: bytes, name: str = "") -> tuple[np.ndarray, np.ndarray, np.nd
     if not np.array_equal(masked_checksums(heads, np.full(len(starts), 2)), words[starts + 2]):
         raise ValueError(f"a length in {name} is damaged")
     starts, lengths = starts[lengths > 0] + 3, lengths[lengths > 0]
-    held = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
-    if not np.array_equal(masked_checksums(words[held], lengths), words[starts + lengths]):
-        raise ValueError(f"a record in {name} is damaged")
+    for first, last in blocks(lengths):
+        a, n = starts[first:last], lengths[first:last]
+        held = np.concatenate([words[x:y] for x, y in zip(a.tolist(), (a + n).tolist())])
+        if not np.array_equal(masked_checksums(held, n), words[a + n]):
+            raise ValueError(f"a record in {name} is damaged")
     return words, starts, lengths
 
 
-class WordIds(dict):
-    """Token ids of words between blanks, as bytes; at most ``limit`` short ones are remembered.
-
-    The tokenizer never joins letters across a blank, so a text's ids are those of its words.
-    """
+class _Remembered(dict):
+    """Results of ``make`` by key; at most ``limit`` of them, of short keys, are kept."""
 
-    def __init__(self, spec: str, limit: int = 500_000):
-        self.tokenizer, self.limit = Tokenizer.from_str(spec), limit
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, make: Callable, limit: int = 200_000):
+        self.make, self.limit = make, limit
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= 64:
+    def __missing__(self, key: bytes | str) -> bytes:
+        found = self.make(key)
+        if len(key) <= 64:
             if len(self) >= self.limit:
                 self.clear()
-            self[word] = found
+            self[key] = found
         return found
 
 
+def word_ids(spec: str) -> _Remembered:
+    """Token ids of words between blanks, as bytes.
+
+    Such a tokenizer never joins letters across a blank, so a text's ids are
+    those of its words, and a word's are those of its pieces.
+    """
+    model, rules, letters = Tokenizer.from_str(spec).model, WordBpe(json.loads(spec)), _byte_letters()
+
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def of_piece(piece: str) -> bytes:
+        return packed([t.id for t in model.tokenize("".join(map(letters.__getitem__, piece.encode())))])
+
+    pieces = _Remembered(of_piece)
+
+    def of_word(word: bytes) -> bytes:
+        text = word.decode()
+        parts = rules.cuts.split(text) if rules.cuts and "<" in text else [text]
+        return b"".join([packed([rules.special[part]]) if part in rules.special else
+                         b"".join(map(pieces.__getitem__, rules.pieces(part))) for part in parts])
+
+    return _Remembered(of_word)
+
+
 def write_sequences(docs: DataFrame, folder: str, path: str | None = None, end_id: int = 1, id_col: str = "doc_id",
                     text_col: str = "text", file_bytes: int = FILE_BYTES) -> None:
     """Encode every text and write the sequences to ``folder`` in ascending order of their ids.
@@ -158,25 +193,21 @@ def write_sequences(docs: DataFrame, folder: str, path: str | None = None, end_i
         spec = f.read()
     last = struct.pack("<I", end_id)
 
-    def make():
-        ids = WordIds(spec)
-
-        def of_texts(texts: list[bytes | None]) -> list[bytes]:
-            return [b"".join(map(ids.__getitem__, t.split())) + last if t else last for t in texts]
-        return of_texts
-
-    def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = word_ids(spec)
         for batch in batches:
-            heads = (struct.pack("<Iq", i is not None, i or 0) for i in batch.column(0).to_pylist())
-            made = frame([head + ids for head, ids in zip(heads, batch.column(1).to_pylist())])
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
+            texts = batch.column(1).cast(pa.binary())
+            for first, end in blocks(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
+                names = batch.column(0).slice(first, end - first).to_pylist()
+                made = frame([b"".join([struct.pack("<Iq", i is not None, i or 0), *map(ids.__getitem__, (t or b"").split()), last])
+                              for i, t in zip(names, texts.slice(first, end - first).to_pylist())])
+                yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     order = "doc_id", F.xxhash64("text")
     rows = rows.repartitionByRange(size // file_bytes + 1, *order).sortWithinPartitions(*order)
-    rows = rows.select("doc_id", text_function(make, "binary", together=True)("text").alias("ids"))
-    rows.mapInArrow(framed, "value binary").select(F.col("value").cast("string")).write.options(
+    rows.mapInArrow(records, "value binary").select(F.col("value").cast("string")).write.options(
         encoding="ISO-8859-1", lineSep=empty_record().decode("latin-1"), maxRecordsPerFile=0).text(f"{folder}/{RECORDS}")
 
 
@@ -191,8 +222,8 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words, starts, lengths = payloads(content.as_py(), name)
-                for at in range(0, len(starts), 1000):
-                    a, n = starts[at:at + 1000], lengths[at:at + 1000]
+                for first, last in blocks(lengths):
+                    a, n = starts[first:last], lengths[first:last]
                     ids = (words[a + 2].astype(np.int64) << 32) | words[a + 1]
                     ends = (a + n).tolist()
                     yield pa.RecordBatch.from_arrays([
