@@ -5,8 +5,10 @@ payload and a masked CRC-32C of the payload, all little-endian: the framing that
 common training loaders read.  An empty record follows every sequence, so files
 consist of whole records although Spark's text writer puts a separator there.
 
-The payload holds 32-bit words: whether the document has an id, the low and
-high half of that id, then the token ids.
+The payload starts with 32-bit words: whether the document has an id, the low
+and high half of that id, the number of token ids and the bytes of each.  The
+ids follow, in two bytes each where the vocabulary has no larger ones, and
+zeros up to a full word.
 """
 
 from __future__ import annotations
@@ -26,12 +28,12 @@ from tokenizers import Tokenizer
 from ordertide.llm.tokens import WordBpe, _byte_letters
 
 #: Bytes of text that make one file, about.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 16 << 20
 #: Records that are made or checked together, and the size (bytes of text or words) after which a block of them ends.
 BLOCK_RECORDS, BLOCK_SIZE = 1000, 1 << 20
 #: Words that one checksum step takes from every record at once.
 CHUNK = 32
-HEAD_WORDS = 3
+HEAD_WORDS = 5
 RECORDS, INDEX = "records", "index"
 
 
@@ -112,7 +114,7 @@ def empty_record() -> bytes:
     return struct.pack("<QII", 0, of_size, 0xA282EAD8)
 
 
-def payloads(file: bytes, name: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def payloads(file: bytes | pa.Buffer, name: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of a file, and where each payload that is not empty starts and how many words it has.
 
     Raises ``ValueError`` where a length or a checksum is wrong.
@@ -154,16 +156,17 @@ class _Remembered(dict):
         return found
 
 
-def word_ids(spec: str) -> _Remembered:
-    """Token ids of words between blanks, as bytes.
+def word_ids(spec: str, size: int = 4) -> _Remembered:
+    """Token ids of words between blanks, in ``size`` bytes each.
 
     Such a tokenizer never joins letters across a blank, so a text's ids are
     those of its words, and a word's are those of its pieces.
     """
     model, rules, letters = Tokenizer.from_str(spec).model, WordBpe(json.loads(spec)), _byte_letters()
+    code = "H" if size == 2 else "I"
 
     def packed(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return struct.pack(f"<{len(ids)}{code}", *ids)
 
     def of_piece(piece: str) -> bytes:
         return packed([t.id for t in model.tokenize("".join(map(letters.__getitem__, piece.encode())))])
@@ -191,26 +194,35 @@ def write_sequences(docs: DataFrame, folder: str, path: str | None = None, end_i
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         spec = f.read()
-    last = struct.pack("<I", end_id)
+    size = 2 if max(end_id, Tokenizer.from_str(spec).get_vocab_size() - 1) < 1 << 16 else 4
+    last = end_id.to_bytes(size, "little")
+
+    def payload(doc_id: int | None, ids: bytes) -> bytes:
+        return struct.pack("<IqII", doc_id is not None, doc_id or 0, len(ids) // size, size) + ids + bytes(-len(ids) % 4)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = word_ids(spec)
+        ids = word_ids(spec, size)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             for first, end in blocks(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
                 names = batch.column(0).slice(first, end - first).to_pylist()
-                made = frame([b"".join([struct.pack("<Iq", i is not None, i or 0), *map(ids.__getitem__, (t or b"").split()), last])
+                made = frame([payload(i, b"".join(map(ids.__getitem__, (t or b"").split())) + last)
                               for i, t in zip(names, texts.slice(first, end - first).to_pylist())])
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     order = "doc_id", F.xxhash64("text")
-    rows = rows.repartitionByRange(size // file_bytes + 1, *order).sortWithinPartitions(*order)
+    rows = rows.repartitionByRange(total // file_bytes + 1, *order).sortWithinPartitions(*order)
     rows.mapInArrow(records, "value binary").select(F.col("value").cast("string")).write.options(
         encoding="ISO-8859-1", lineSep=empty_record().decode("latin-1"), maxRecordsPerFile=0).text(f"{folder}/{RECORDS}")
 
 
+def _ids(payload: np.ndarray) -> np.ndarray:
+    count, size = payload[3:HEAD_WORDS].tolist()
+    return payload[HEAD_WORDS:].view(f"<u{size}")[:count].astype("<u4")
+
+
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every sequence of a folder: ``file, offset, length`` (of its record, in bytes), ``doc_id, ids``.
 
@@ -221,7 +233,7 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, starts, lengths = payloads(content.as_py(), name)
+                words, starts, lengths = payloads(content.as_buffer(), name)
                 for first, last in blocks(lengths):
                     a, n = starts[first:last], lengths[first:last]
                     ids = (words[a + 2].astype(np.int64) << 32) | words[a + 1]
@@ -229,7 +241,7 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([
                         pa.array([name] * len(a)), pa.array((a - 3) * 4), pa.array((n + 4) * 4),
                         pa.array(ids, mask=words[a] == 0),
-                        pa.array([words[x + HEAD_WORDS:y].tobytes() for x, y in zip(a.tolist(), ends)], pa.binary())], names)
+                        pa.array([_ids(words[x:y]).tobytes() for x, y in zip(a.tolist(), ends)], pa.binary())], names)
 
     files = spark.read.format("binaryFile").load(f"{folder}/{RECORDS}")
     return files.select(F.element_at(F.split("path", "/"), -1), "content").mapInArrow(
@@ -267,4 +279,4 @@ def read_record(file, offset: int, length: int) -> np.ndarray:
     """The token ids of one record of an open file, by its place in the index."""
     file.seek(offset)
     words, starts, lengths = payloads(file.read(length), getattr(file, "name", ""))
-    return words[starts[0] + HEAD_WORDS:starts[0] + lengths[0]]
+    return _ids(words[starts[0]:starts[0] + lengths[0]])

@@ -82,6 +82,12 @@ def test_sequences_come_back_in_order(spark, tmp_path):
             assert zlib.crc32(sequences.read_record(f, r.offset, r.length).tobytes()) == zlib.crc32(held[r.file, r.offset].ids)
 
 
+def test_large_ids_take_four_bytes(spark, tmp_path):
+    folder = str(tmp_path / "made")
+    sequences.write_sequences(spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string"), folder, end_id=70_000)
+    assert {bytes(r.ids) for r in sequences.read_sequences(spark, folder).collect()} == {struct.pack("<I", 70_000)}
+
+
 def test_empty_table(spark, tmp_path):
     folder = str(tmp_path / "made")
     sequences.write_sequences(spark.createDataFrame([], "doc_id long, text string"), folder)
