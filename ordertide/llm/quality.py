@@ -24,10 +24,10 @@ COMPARED_WORDS = 40
 #: Largest distances from the nearest language (0: the same distribution, 1: nothing in common).
 CLASS_DISTANCE, WORD_DISTANCE = 0.28, 0.48
 COMMON_WORDS = 50
-#: Only languages with this share of all words give references, so there are at most 100.
-LANGUAGE_SHARE = 0.01
-#: A task forgets one occurrence of each word in every so many words, which drops the rare ones.
-FORGET_WORDS = 20_000
+#: Languages with fewer words in all have no histogram worth comparing with.
+REFERENCE_WORDS = 2_000
+#: Different words that a task counts before it passes their counts on.
+COUNTED_WORDS = 200_000
 
 #: Character classes by Unicode category; blanks and sentence marks have classes of their own.
 CATEGORIES = {"Ll": 0, "Lu": 1, "Lt": 1, "Lo": 2, "Lm": 2, "Mn": 2, "Mc": 2, "Me": 2, "Nd": 3, "Nl": 3, "No": 3}
@@ -51,53 +51,52 @@ def _class_counts(text: bytes, classes: np.ndarray) -> np.ndarray:
 
 
 def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What this task's texts add to the histograms of their languages."""
-    classes, words, sizes = defaultdict(lambda: np.zeros(CLASSES, np.int64)), defaultdict(Counter), Counter()
-    kinds, fresh = character_classes(), Counter()
+    """What this task's texts add to the histograms of their languages, in parts of bounded size."""
+    kinds, counts = character_classes(), defaultdict(Counter)
+
+    def passed_on() -> pa.RecordBatch:
+        rows = [(*of, name, n) for of, found in counts.items() for name, n in found.items()]
+        counts.clear()
+        columns = list(zip(*rows)) or [[], [], [], []]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            columns, (pa.string(), pa.string(), pa.binary(), pa.int64()))], names=["lang", "kind", "name", "n"])
+
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
             text = text.as_py()
             tokens = text.translate(PLAIN).split()
-            classes[lang] += _class_counts(text, kinds)
-            words[lang].update(tokens)
-            sizes[lang] += len(tokens)
-            fresh[lang] += len(tokens)
-            if fresh[lang] >= FORGET_WORDS:
-                gone = fresh[lang] // FORGET_WORDS
-                words[lang] = Counter({w: n - gone for w, n in words[lang].items() if n > gone})
-                fresh[lang] -= gone * FORGET_WORDS
-    rows = [(lang, "class", str(i).encode(), int(n)) for lang, found in classes.items() for i, n in enumerate(found)]
-    rows += [(lang, "all", b"", n) for lang, n in sizes.items()]
-    rows += [(lang, "word", w, n) for lang, found in words.items() for w, n in found.most_common(20 * COMMON_WORDS)]
-    columns = list(zip(*rows)) or [[], [], [], []]
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-        columns, (pa.string(), pa.string(), pa.binary(), pa.int64()))], names=["lang", "kind", "name", "n"])
+            counts[lang, "class"].update({b"%d" % i: int(n) for i, n in enumerate(_class_counts(text, kinds)) if n})
+            counts[lang, "word"].update(tokens)
+            counts[lang, "all"][b""] += len(tokens)
+        if sum(map(len, counts.values())) >= COUNTED_WORDS:
+            yield passed_on()
+    yield passed_on()
 
 
 def language_references(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> list[dict]:
-    """Histograms of character classes and common words for each language with its share of the corpus."""
+    """Histograms of character classes and common words for each language with ``REFERENCE_WORDS`` words or more.
+
+    All words of all texts are counted.  What reaches Spark's driver is at most 58 rows for a language.
+    """
     rows = docs.select(F.col(lang_col).cast("string"), F.col(text_col).cast("string")).toDF("lang", "text")
     counts = rows.where("lang is not null and text is not null").mapInArrow(
         _language_counts, "lang string, kind string, name binary, n long").groupBy("lang", "kind", "name").agg(
         F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "name"))
     found: dict[str, dict] = {}
-    top = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
-    sizes = top.where("kind = 'all'")
-    large = sizes.join(sizes.agg(F.sum("n").alias("total"))).where(F.col("n") >= LANGUAGE_SHARE * F.col("total"))
-    for row in top.join(large.select("lang"), "lang").collect():
+    for row in counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).collect():
         found.setdefault(row.lang, {}).setdefault(row.kind, {})[bytes(row.name)] = row.n
-    return [{"lang": lang, "classes": [of["class"].get(str(i).encode(), 0) for i in range(CLASSES)],
-             "words": of.get("word", {}), "all": of["all"][b""]} for lang, of in sorted(found.items())]
+    return [{"lang": lang, "classes": [of["class"].get(b"%d" % i, 0) for i in range(CLASSES)],
+             "words": dict(sorted(of["word"].items())), "all": of["all"][b""]}
+            for lang, of in sorted(found.items()) if of["all"][b""] >= REFERENCE_WORDS]
 
 
-def divergence(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance of two histograms, from 0 to 1."""
-    p, q = p / max(p.sum(), 1), q / max(q.sum(), 1)
-    m = (p + q) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        parts = np.where(p > 0, p * np.log2(p / m), 0) + np.where(q > 0, q * np.log2(q / m), 0)
-    return float(np.sqrt(max(parts.sum() / 2, 0)))
+def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distances of histograms, row by row, from 0 to 1."""
+    p, q = (x / np.maximum(x.sum(-1, keepdims=True), 1) for x in (p, q))
+    m = np.maximum((p + q) / 2, np.finfo(float).tiny)
+    parts = p * np.log2(np.where(p > 0, p / m, 1)) + q * np.log2(np.where(q > 0, q / m, 1))
+    return np.sqrt(np.maximum(parts.sum(-1) / 2, 0))
 
 
 def repeated_words(tokens: list[bytes], hashes: WordHashes, window: int = 5) -> int:
@@ -130,17 +129,18 @@ FIELDS = ("struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines:
           "base_failed: boolean, class_distance: double, word_distance: double, kept: boolean>")
 
 
-def quality_judge(references: list[dict]) -> Callable[[object], Column]:
-    """Column function of one text with its counts, distances and verdict."""
+def quality_judge(references: list[dict]) -> Callable[[object, object], Column]:
+    """Column function of a text and its language, with the text's counts, distances and verdict."""
     def make():
         kinds, hashes = character_classes(), WordHashes()
-        listed = sorted({w for of in references for w in of["words"]})
-        codes = {w: i for i, w in enumerate(listed, 1)}
-        spoken = []
-        for of in references:
-            own = np.array([codes[w] for w in of["words"]], np.int64)
-            counts = np.array([*of["words"].values()], float)
-            spoken.append((np.array(of["classes"], float), own, np.r_[counts, max(of["all"] - counts.sum(), 0)]))
+        codes = {w: i for i, w in enumerate(sorted({w for of in references for w in of["words"]}), 1)}
+        usual_classes = np.array([of["classes"] for of in references], float)
+        # A language's row: its common words, unused places (code 0 after the last word) and all its other words.
+        own, usual = np.zeros((len(references), COMMON_WORDS), np.int64), np.zeros((len(references), COMMON_WORDS + 1))
+        for i, of in enumerate(references):
+            own[i, :len(of["words"])] = [codes[w] for w in of["words"]]
+            usual[i, :len(of["words"])] = [*of["words"].values()]
+            usual[i, -1] = of["all"] - usual[i].sum()
 
         def of_text(text: bytes | None) -> tuple:
             text = text or b""
@@ -150,18 +150,27 @@ def quality_judge(references: list[dict]) -> Callable[[object], Column]:
             failed = n < MIN_WORDS or repeated > MAX_REPEATED * n
             of_class = of_words = None
             plain = text.translate(PLAIN).split()
-            if spoken and len(plain) >= COMPARED_WORDS:
+            if references and len(plain) >= COMPARED_WORDS:
                 seen = np.bincount(np.fromiter(map(codes.get, plain, repeat(0)), np.int64, len(plain)),
                                    minlength=len(codes) + 1)
-                of_class = min(divergence(classes, usual) for usual, _, _ in spoken)
-                of_words = min(divergence(np.r_[seen[own], len(plain) - seen[own].sum()], usual)
-                               for _, own, usual in spoken)
+                seen[0] = 0
+                common = seen[own]
+                of_class = float(divergence(classes[None].astype(float), usual_classes).min())
+                of_words = float(divergence(np.c_[common, len(plain) - common.sum(1)].astype(float), usual).min())
             far = of_class is not None and (of_class > CLASS_DISTANCE or of_words > WORD_DISTANCE)
             return (n, int(classes.sum()) - blanks, len(text) - len(text.translate(None, SYMBOLS)),
                     repeated_lines(text), repeated, failed, of_class, of_words, not failed and not far)
         return of_text
 
-    return text_function(make, FIELDS)
+    judged, known = text_function(make, FIELDS), [of["lang"] for of in references]
+
+    def judge(text: object, lang: object) -> Column:
+        lang = F.col(lang) if isinstance(lang, str) else lang
+        alone = lang.isNotNull() & ~lang.cast("string").isin(known)
+        # One call gives the struct; a lambda lets the verdict refer to it without a second one.
+        return F.transform(F.array(judged(text)), lambda made: made.withField(
+            "kept", F.when(alone, ~made["base_failed"]).otherwise(made["kept"])))[0]
+    return judge
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -172,7 +181,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     word_distance, kept``.  The base rules reject texts of fewer than 10 words
     and those with over 20 % of their words in repeated 5-word windows, so null
     and empty texts go.  Texts of fewer than 40 words, and all texts where no
-    language is given, are not compared and have null distances.
+    language has 2,000 words, are not compared and have null distances.  A text
+    whose own language has fewer words than that is judged by the base rules
+    alone; one without a language is compared with all of them.
     """
     judge = quality_judge(language_references(docs, lang_col, text_col))
-    return of_texts(docs, judge, id_col, text_col)
+    return of_texts(docs, lambda text: judge(text, lang_col), id_col, text_col)

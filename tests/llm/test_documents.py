@@ -1,8 +1,10 @@
 """Document operators against brute-force versions.  All texts are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -168,6 +170,43 @@ def test_unusual_texts_are_rejected_and_clean_ones_kept(spark):
     assert {r.doc_id for r in found.where("not kept").collect()} == {100, 101}
 
 
+
+def test_small_languages_are_kept_and_verdicts_do_not_depend_on_partitions(spark):
+    rng = random.Random(4)
+    arabic = ["ال", "ية", "من", "في", "ون"]
+    rows = [(i, speech(rng, LANGUAGES["north"], 60), "north") for i in range(600)]
+    rows += [(1000 + i, speech(rng, arabic, 60), "few texts") for i in range(8)]
+    rows += [(2000 + i, speech(rng, LANGUAGES["south"], 60), "more texts") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [sorted(map(tuple, quality.judge_quality(docs.repartition(n)).collect())) for n in (1, 50)]
+    assert found[0] == found[1] and all(row[-1] for row in found[0])
+
+
+def brute_distance(p, q):
+    p, q = ({k: n / sum(x.values()) for k, n in x.items() if n} for x in (p, q))
+    half = {k: (p.get(k, 0) + q.get(k, 0)) / 2 for k in {*p, *q}}
+    return sum(n * math.log2(n / half[k]) for x in (p, q) for k, n in x.items()) ** 0.5 / 2 ** 0.5
+
+
+def test_word_distances_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COUNTED_WORDS", 30)
+    rng = random.Random(5)
+    rows = [(i, speech(rng, LANGUAGES[lang], 80), lang) for i in range(40) for lang in LANGUAGES]
+    counts = {lang: Counter(w for _, text, of in rows if of == lang for w in text.encode().translate(quality.PLAIN).split())
+              for lang in LANGUAGES}
+
+    def histogram(words, common):
+        return Counter(w if w in common else None for w in words.elements())
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for (_, text, _), row in zip(rows, quality.judge_quality(docs).collect()):
+        own, far = Counter(text.encode().translate(quality.PLAIN).split()), []
+        for usual in counts.values():
+            common = sorted(usual, key=lambda w: (-usual[w], w))[:quality.COMMON_WORDS]
+            far.append(brute_distance(histogram(own, common), histogram(usual, common)))
+        assert row.word_distance == pytest.approx(min(far))
+
+
 def test_held_out_languages_are_recognised(spark):
     rng = random.Random(2)
     rows = [(i, speech(rng, LANGUAGES[lang], 30), lang) for i in range(100) for lang in LANGUAGES]
