@@ -19,7 +19,7 @@ from ordertide.session import checkpoint_root
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     judge = quality.quality_judge(quality.language_references(docs))
-    return docs.withColumn("_judged", judge("text")).where("_judged.kept").select(*docs.columns)
+    return docs.withColumn("_judged", judge("text", "lang")).where("_judged.kept").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
