@@ -45,14 +45,20 @@ def running_sum(df: DataFrame, key: list[str], order: list[str], value: str, out
     ``block`` must be non-decreasing in ``order`` (for example a time bucket
     of the ordering timestamp).
     """
+    return running_sums(df, key, order, {out: value}, block)
+
+
+def running_sums(df: DataFrame, key: list[str], order: list[str], sums: dict[str, str], block: Column) -> DataFrame:
+    """Running sums of several columns in one pass; ``sums`` maps each result column to the one that it adds up."""
     b = blocked(df, block)
-    totals = b.groupBy(*key, "_blk").agg(F.sum(value).alias("_bsum"))
+    totals = b.groupBy(*key, "_blk").agg(*[F.sum(value).alias(f"_sum_{out}") for out, value in sums.items()])
     wb = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.withColumn("_carry", F.coalesce(F.sum("_bsum").over(wb), F.lit(0))).drop("_bsum")
+    carry = totals.select(*key, "_blk", *[F.coalesce(F.sum(f"_sum_{out}").over(wb), F.lit(0)).alias(f"_carry_{out}")
+                                          for out in sums])
     w = Window.partitionBy(*key, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (join_null_safe(b, carry, [*key, "_blk"])
-            .withColumn(out, F.col("_carry") + F.sum(value).over(w))
-            .drop("_blk", "_carry"))
+            .withColumns({out: F.col(f"_carry_{out}") + F.sum(value).over(w) for out, value in sums.items()})
+            .drop("_blk", *[f"_carry_{out}" for out in sums]))
 
 
 def running_extremes(df: DataFrame, key: list[str], order: list[str], value: str, row_id: str,

@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertide.functions.shaping import row_key
+from ordertide.session import job_folder
+from ordertide.sinks.keyed_table import KeyedTable, side_by_side
 from ordertide.sinks.serving import refresh_table
 from ordertide.sources import canal
 from ordertide.sources.tables import read_table
@@ -79,9 +82,8 @@ def per_order(joined: DataFrame) -> DataFrame:
             .where(F.col("placed_rows") > 0))
 
 
-def area_sales_from(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Gross and refund-free sales and distinct order counts per area."""
-    po = per_order(joined_rows(orders, statuses))
+def area_sales_from(po: DataFrame) -> DataFrame:
+    """Gross and refund-free sales and distinct order counts per area, from one row per order."""
     eff = ~F.col("has_refund")
     return (po.groupBy("province", "city")
             .agg(F.sum("pay").cast(MONEY).alias("order_pay_amt"),
@@ -92,13 +94,12 @@ def area_sales_from(orders: DataFrame, statuses: DataFrame) -> DataFrame:
                  F.count_if(eff).alias("eff_order_cnt")))
 
 
-def area_customers_from(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Distinct buyers per area: all, with a refunded order, and without one.
+def area_customers_from(po: DataFrame) -> DataFrame:
+    """Distinct buyers per area: all, with a refunded order, and without one, from one row per order.
 
     Buyers are first reduced per (area, buyer), which spreads a busy area over
     many shuffle keys, then counted per area.
     """
-    po = per_order(joined_rows(orders, statuses))
     per_buyer = (po.groupBy("province", "city", "buyer_nick")
                  .agg(F.bool_or("has_refund").alias("any_refund"),
                       F.bool_or(~F.col("has_refund")).alias("any_clean")))
@@ -133,27 +134,43 @@ def effective_rows_from(orders: DataFrame, statuses: DataFrame) -> DataFrame:
 
 REPORT_COLUMNS = ["rowkey", "province", "city", "order_pay_amt", "order_received_amt", "order_cnt", "eff_pay_amt",
                   "eff_actual_amt", "eff_order_cnt", "cntn_cus_qty", "rfnd_cus_qty", "cus_qty"]
-SALES_COLUMNS = ["province", "city", "order_pay_amt", "order_received_amt", "order_cnt", "eff_pay_amt",
-                 "eff_actual_amt", "eff_order_cnt"]
-CUSTOMER_COLUMNS = ["province", "city", "cntn_cus_qty", "rfnd_cus_qty", "cus_qty"]
+AREA = ["province", "city"]
 
 
-def area_report_from(orders: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Sales and customer columns per area under a serving row key.
+def with_row_keys(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The area report from its sales columns and its customer columns.
 
-    Two writers fill the same rows: the sales writer sets its columns and the
-    customer writer its own.  Rows are matched on the area itself (nulls
-    equal) because ``rowkey`` (province and city joined by '_', null parts
-    left out) can coincide for different areas.  Both halves cover exactly
-    the areas with a placed row, so the result holds no other areas.
+    Rows are matched on the area itself (nulls equal), because ``rowkey``
+    (province and city joined by '_', null parts left out) can coincide for
+    different areas.
     """
-    from ordertide.functions.shaping import row_key
-    from ordertide.sinks.serving import upsert_columns
-    area = ["province", "city"]
-    sales = area_sales_from(orders, statuses).withColumn("rowkey", row_key("province", "city"))
-    cust = area_customers_from(orders, statuses).withColumn("rowkey", row_key("province", "city"))
-    after_sales = upsert_columns(None, sales, area, ["rowkey"] + SALES_COLUMNS, REPORT_COLUMNS)
-    return upsert_columns(after_sales, cust, area, ["rowkey"] + CUSTOMER_COLUMNS, REPORT_COLUMNS)
+    rows = side_by_side(sales, customers, key=AREA)
+    return rows.withColumn("rowkey", row_key(*AREA)).select(*REPORT_COLUMNS)
+
+
+class AreaReportTables:
+    """The area report as a serving table that two writers fill.
+
+    Sales and customers each have files of their own and may be refreshed in
+    any order or at the same time.  Readers see both in one row per area.  A
+    refresh stores the areas that changed and removes those without orders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        def table(name: str, columns: str) -> KeyedTable:
+            return KeyedTable(spark, f"{root}/{name}", f"province string, city string, {columns}", AREA)
+        self.sales = table("sales", f"order_pay_amt {MONEY}, order_received_amt {MONEY}, order_cnt bigint, "
+                                    f"eff_pay_amt {MONEY}, eff_actual_amt {MONEY}, eff_order_cnt bigint")
+        self.customers = table("customers", "cntn_cus_qty bigint, rfnd_cus_qty bigint, cus_qty bigint")
+
+    def write_sales(self, po: DataFrame) -> None:
+        self.sales.refresh(area_sales_from(po))
+
+    def write_customers(self, po: DataFrame) -> None:
+        self.customers.refresh(area_customers_from(po))
+
+    def report(self) -> DataFrame:
+        return with_row_keys(self.sales.read(), self.customers.read())
 
 
 # -------------------------------------------------------- named jobs
@@ -178,14 +195,19 @@ def _current_pair(spark, base_dir):
     return current_pair(messages(spark, base_dir))
 
 
+def orders_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per current order with a placed row."""
+    return per_order(joined_rows(*_current_pair(spark, base_dir)))
+
+
 def area_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gross and refund-free sales and distinct order counts per province and city."""
-    return area_sales_from(*_current_pair(spark, base_dir))
+    return area_sales_from(orders_once(spark, base_dir))
 
 
 def area_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct buyers per area: all, with a refunded order, and without one."""
-    return area_customers_from(*_current_pair(spark, base_dir))
+    return area_customers_from(orders_once(spark, base_dir))
 
 
 def approx_area_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,12 +232,18 @@ def effective_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def area_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales and customers per area with row keys."""
-    return area_report_from(*_current_pair(spark, base_dir))
+    po = orders_once(spark, base_dir)
+    return with_row_keys(area_sales_from(po), area_customers_from(po))
 
 
 def area_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The area report, written to serving table ``area_sales_serving``."""
-    return refresh_table(spark, area_report(spark, base_dir), "area_sales_serving", ["rowkey"])
+    """The area report as served: both writers bring their columns up to date from one pass over the orders."""
+    path = f"{job_folder(spark, 'area_orders')}/rows"
+    orders_once(spark, base_dir).write.parquet(path)
+    po, tables = spark.read.parquet(path), AreaReportTables(spark, job_folder(spark, "area_serving", base_dir))
+    tables.write_sales(po)
+    tables.write_customers(po)
+    return tables.report()
 
 
 # ----------------------------------------------------- changelog views
@@ -273,7 +301,7 @@ def daily_area_report_diff(spark: SparkSession, base_dir: str,
     m = messages(spark, base_dir)
     def at(t):
         cut = m.where(F.col("kafka_ts") < F.to_timestamp(F.lit(t)))
-        return area_sales_from(*current_pair(cut))
+        return area_sales_from(per_order(joined_rows(*current_pair(cut))))
     return diff_reports(at(t1), at(t2), ["province", "city"])
 
 

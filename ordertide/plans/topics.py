@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators import changes, keyed
+from ordertide.session import job_folder
+from ordertide.sinks.keyed_table import publish_rows
 from ordertide.sinks.serving import refresh_table
+from ordertide.sinks.topics import upsert_records
 from ordertide.sources import json_topics as J
 from ordertide.sources.tables import read_table
 
@@ -109,8 +112,24 @@ def shop_status_sum_from(current: DataFrame, status: int = 3) -> DataFrame:
 
 
 def upsert_shop_status_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paid amount per shop over current orders at status 3."""
-    return shop_status_sum_from(upsert_current_rows(spark, base_dir))
+    """Paid amount per shop over current orders at status 3, published as a keyed log.
+
+    Shops whose last such order has gone since the last run get a null value there.
+    """
+    sums = shop_status_sum_from(upsert_current_rows(spark, base_dir))
+    return publish_rows(spark, sums, job_folder(spark, "shop_status_sum", base_dir), ["shop_name"])
+
+
+def shop_status_sum_log(spark: SparkSession, base_dir: str, status: int = 3) -> DataFrame:
+    """Every change of a shop's paid amount over orders at one status, as a keyed log.
+
+    The key is ``{"shop_name"}`` and the value the shop's new sum, or null when
+    its last such order has gone.  Replaying the log gives the present sums.
+    """
+    rows = upsert_log_ingest(spark, base_dir).where(F.col("order_status") == status)
+    changed = changes.group_sum_changes(rows, ["shop_name"], "pay_amt", ["kafka_partition", "kafka_offset"], _offset_block())
+    return upsert_records(changed, ["shop_name"], ["shop_name", "pay_amt"]).select(
+        "key", "value", "kafka_partition", "kafka_offset")
 
 
 # -------------------------------------------------- amount x status codes
@@ -118,7 +137,7 @@ AMOUNT_FIELDS = [("pay_amt", "decimal(12,2)")]
 STATUS_CODE_FIELDS = [("order_type", "bigint"), ("order_status", "bigint"), ("handle_type", "bigint")]
 
 
-def latest_amount_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_amount_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's newest amount joined to its newest status codes."""
     r = records(spark, base_dir)
     amt = J.latest_json_per_key(r, "oms.order_amount", AMOUNT_FIELDS)
@@ -126,10 +145,16 @@ def latest_amount_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame
     return codes.join(amt, "order_code").select("order_code", "order_type", "order_status", "handle_type", "pay_amt")
 
 
+def latest_amount_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest amounts and status codes, published as a keyed log under ``order_code``."""
+    rows = latest_amount_status(spark, base_dir)
+    return publish_rows(spark, rows, job_folder(spark, "amount_status", base_dir), ["order_code"])
+
+
 def order_type_amount_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest paid amount summed per order type, written to serving table
     ``order_type_serving``."""
-    j = latest_amount_status_upsert(spark, base_dir)
+    j = latest_amount_status(spark, base_dir)
     g = j.groupBy("order_type").agg(F.sum("pay_amt").cast("decimal(38,2)").alias("pay_amt"))
     rows = g.select(F.coalesce(F.col("order_type").cast("string"), F.lit("")).alias("rowkey"), "order_type", "pay_amt")
     return refresh_table(spark, rows, "order_type_serving", ["rowkey"])
@@ -139,8 +164,7 @@ def latest_amount_status_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The joined amount and status codes published as a keyed log: key
     ``{"order_code"}``, value the row as JSON; a newer version of a key
     replaces its value."""
-    from ordertide.sinks.topics import upsert_records
-    rows = latest_amount_status_upsert(spark, base_dir).withColumn("op", F.lit("+U"))
+    rows = latest_amount_status(spark, base_dir).withColumn("op", F.lit("+U"))
     return upsert_records(rows, ["order_code"], ["order_code", "order_type", "order_status", "handle_type",
                                                  "pay_amt"]).select("key", "value")
 
@@ -148,7 +172,6 @@ def latest_amount_status_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_changelog_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The upsert topic's changelog republished as a keyed log: updates carry
     the new row, deletes a null value (a tombstone)."""
-    from ordertide.sinks.topics import upsert_records
     ch = upsert_log_ingest(spark, base_dir)
     return upsert_records(ch, ["order_code"], UPSERT_COLUMNS).select("key", "value", "kafka_partition",
                                                                        "kafka_offset", "op")

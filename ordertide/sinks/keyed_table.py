@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertide.sinks.topics import upsert_records
+
 FAN_IN = 4
 
 
@@ -97,6 +99,24 @@ class KeyedTable:
             self._write(merged if first else merged.where("NOT _gone"), first, batch_id)
             width *= FAN_IN
 
+    def refresh(self, rows: DataFrame) -> int:
+        """Make ``rows`` the table's contents and return the number of the batch that did so.
+
+        Only rows that differ are stored, and keys that ``rows`` lacks are
+        removed, so a refresh costs what has changed.  One writer at a time may
+        refresh a table; a failed refresh is repeated under the same number.
+        """
+        batch_id = max((b for _, b in self.runs()), default=-1) + 1
+        held = F.struct(*[c for c in self.columns if c not in self.key], F.lit(True).alias("_held"))
+        none = F.lit(None)
+        both = rows.select(*self.key, held.alias("_new"), none.alias("_old")).unionByName(
+            self.read().select(*self.key, none.alias("_new"), held.alias("_old")))
+        both = both.groupBy(*self.key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("_new", "_old")])
+        row = F.coalesce("_new", "_old")
+        self.merge(both.where(~F.col("_new").eqNullSafe(F.col("_old"))).select(
+            *[F.col(c) if c in self.key else row[c].alias(c) for c in self.columns], F.col("_new").isNull().alias("_gone")), batch_id)
+        return batch_id
+
     def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame:
         """The table, or its state before a batch; with ``keys``, only rows that match them on their columns.
 
@@ -119,6 +139,21 @@ class KeyedTable:
         return self._rows(runs).select(F.split("run", "-")[0].cast("long").alias("batch_id"), *self.columns, "_gone")
 
 
+def publish_rows(spark: SparkSession, rows: DataFrame, root: str, key: list[str]) -> DataFrame:
+    """Bring a keyed log up to date with ``rows``, and return them as the log's readers see them.
+
+    A run appends records to ``<root>/log`` only for keys whose row is new,
+    different or gone; the last has a null value.  Replaying all records in
+    order of ``batch`` gives ``rows``.
+    """
+    table = KeyedTable(spark, f"{root}/table", rows.schema, key)
+    batch = table.refresh(rows)
+    changes = table.written(batch).withColumn("op", F.when(F.col("_gone"), "-D").otherwise("+U"))
+    upsert_records(changes, key, rows.columns).select("key", "value").write.mode("overwrite").parquet(
+        f"{root}/log/batch={batch}")
+    return table.read()
+
+
 def side_by_side(*tables: DataFrame, key: list[str]) -> DataFrame:
     """One row per key with the columns of several tables, each kept by a writer of its own.
 

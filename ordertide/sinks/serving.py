@@ -63,33 +63,3 @@ def apply_upserts(current: DataFrame, changes: DataFrame, key: list[str], delete
     keep = current.join(changes.select(*key), key, "left_anti")
     fresh = changes.where(~F.coalesce(F.col(deleted), F.lit(False))).drop(deleted)
     return keep.unionByName(fresh.select(*current.columns))
-
-
-def upsert_columns(current: DataFrame | None, rows: DataFrame, key: list[str], columns: list[str],
-                   all_columns: list[str]) -> DataFrame:
-    """New contents of a serving table after one writer sets its own columns.
-
-    ``rows`` holds the writer's key columns and its own columns; other
-    writers' columns of the same rows are kept (a full outer join on the key,
-    nulls comparing equal), and a key the writer has not seen keeps its row.
-    Columns nobody has written are null.
-    """
-    mine = rows.select(*key, *[c for c in columns if c not in key])
-    if current is None:
-        return mine.select(*[F.col(c) if c in mine.columns else F.lit(None).alias(c) for c in all_columns])
-    cur = current.select(*all_columns)
-    m = mine.select(*[F.col(c).alias("_m_" + c) for c in mine.columns])
-    on = None
-    for k in key:
-        cond = cur[k].eqNullSafe(m["_m_" + k])
-        on = cond if on is None else on & cond
-    j = cur.join(m, on, "full_outer")
-    out = []
-    for c in all_columns:
-        if c in key:
-            out.append(F.coalesce(F.col(c), F.col("_m_" + c)).alias(c))
-        elif c in columns:
-            out.append(F.col("_m_" + c).alias(c))
-        else:
-            out.append(F.col(c).alias(c))
-    return j.select(*out)

@@ -1,9 +1,10 @@
 """Keyed tables against a plain dictionary, batch by batch.  All rows are made up for the tests."""
 
+import json
 import os
 import random
 
-from ordertide.sinks.keyed_table import KeyedTable, matching, side_by_side
+from ordertide.sinks.keyed_table import KeyedTable, matching, publish_rows, side_by_side
 
 
 def held(df):
@@ -61,6 +62,19 @@ def test_two_writers_fill_one_row_in_either_order(spark, tmp_path):
     assert both() == [("a", 10, None, None), ("b", None, None, None), (None, None, 4, "x")]
 
 
+def test_a_refresh_stores_differences_and_its_log_replays_to_the_rows(spark, tmp_path):
+    states = [[("a", 1, "x"), (None, 2, None), ("c", None, "y")], [("a", 1, "x"), ("c", 3, "y"), ("d", None, None)], [], [("a", 1, "x")]]
+    wanted = [3, 3, 3, 1]
+    for batch, (state, changed) in enumerate(zip(states, wanted)):
+        rows = spark.createDataFrame(state, "k string, n long, v string")
+        assert sorted(map(tuple, publish_rows(spark, rows, str(tmp_path), ["k"]).collect()), key=str) == sorted(state, key=str)
+        assert spark.read.schema("key string, value string").parquet(f"{tmp_path}/log/batch={batch}").count() == changed
+        replayed = {}
+        for r in spark.read.parquet(f"{tmp_path}/log").orderBy("batch").collect():
+            replayed[r.key] = r.value
+        assert sorted((tuple(json.loads(v).values()) for v in replayed.values() if v), key=str) == sorted(state, key=str)
+
+
 def test_null_keys_match(spark):
     rows = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "k string, v long")
     keys = spark.createDataFrame([(None,), ("a",)], "k string")

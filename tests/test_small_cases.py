@@ -4,11 +4,13 @@ the tests; times are UTC."""
 import datetime as dt
 import json
 from decimal import Decimal
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ordertide.functions.calendar import day_range, elapsed, shift
+from ordertide.operators.changes import group_sum_changes
 from ordertide.operators.joins import stale_pair_filter
 from ordertide.plans import lines, orders, rates, topics
 
@@ -312,3 +314,27 @@ def test_running_aggregates_hot_key_across_blocks(spark):
                           "order_code", ["emit_line_no", "order_line_no"], "payment")
     assert all(abs(sums[k] - want[k][0]) < 1e-9 for k in want)
     assert all(ext[k] == (want[k][1], want[k][2]) for k in want)
+
+
+def test_group_sum_changes_replay_to_the_sums_after_every_change(spark):
+    rng, live, log = random.Random(3), {}, []
+    states, sums = {}, lambda: {g: (sum(a for h, a in live.values() if h == g and a is not None)
+                                    if any(a is not None for h, a in live.values() if h == g) else None)
+                                for g in {h for h, _ in live.values()}}
+    for pos in range(120):
+        row, new = rng.randrange(8), (rng.choice(["a", "b", None]), rng.choice([None, 1, 2, 3]))
+        old = live.pop(row, None)
+        if old is not None:
+            log.append((*old, "-D" if rng.random() < 0.4 else "-U", pos))
+        if old is None or log[-1][2] == "-U":
+            log.append((*new, "+I" if old is None else "+U", pos))
+            live[row] = new
+        states[pos] = sums()
+    changes = spark.createDataFrame(log, "g string, amount int, op string, pos long").withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+    found = group_sum_changes(changes, ["g"], "amount", ["pos"], F.floor(F.col("pos") / 10)).collect()
+    held = {}
+    for pos in range(120):
+        for r in (r for r in found if r.pos == pos):
+            assert (r.op == "+I") == (r.g not in held)
+            held.pop(r.g, None) if r.op == "-D" else held.update({r.g: r.amount})
+        assert held == states[pos]
