@@ -13,7 +13,9 @@ import datetime
 import hashlib
 import re
 import secrets
+from bisect import bisect_right
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -205,10 +207,14 @@ def pseudonyms(text: str, key: bytes) -> tuple[str, list[str]]:
     taken: list[tuple[int, int, str, str]] = []
     for kind, hint, pattern, make in KINDS:
         if hint.search(text):
+            starts, found = [start for start, *_ in taken], []
             for m in pattern.finditer(text):
-                if all(m.end() <= a or b <= m.start() for a, b, _, _ in taken) and (made := make(m, key)) is not None:
-                    taken.append((*m.span(), made, kind))
-    taken.sort()
+                # Values of earlier kinds are in order, so only the two neighbours can overlap.
+                i = bisect_right(starts, m.start())
+                free = (not i or taken[i - 1][1] <= m.start()) and (i == len(taken) or m.end() <= starts[i])
+                if free and (made := make(m, key)) is not None:
+                    found.append((*m.span(), made, kind))
+            taken = sorted(taken + found)
     parts, at = [], 0
     for start, end, made, _ in taken:
         parts += [text[at:start], made]
@@ -238,11 +244,17 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     return of_texts(docs, pseudonymiser(key), id_col, text_col)
 
 
+@cache
+def _new_key(application: str) -> bytes:
+    return secrets.token_hex(32).encode()
+
+
 def session_key(spark: SparkSession) -> bytes:
-    """The key in the setting ``spark.pseudonym.key``, or a new random one for this session.
+    """The key in the setting ``spark.pseudonym.secret``, or a random one that lasts as long as the application.
 
-    Set it to keep pseudonyms linked between runs; it never enters the output.
+    Give the setting when the application starts, to keep pseudonyms linked
+    between runs.  Spark then hides it from its event log; it does not hide
+    settings that are made later.  The key never enters the output.
     """
-    if not spark.conf.get("spark.pseudonym.key", None):
-        spark.conf.set("spark.pseudonym.key", secrets.token_hex(32))
-    return spark.conf.get("spark.pseudonym.key").encode()
+    given = spark.conf.get("spark.pseudonym.secret", None)
+    return given.encode() if given else _new_key(spark.sparkContext.applicationId)

@@ -6,6 +6,9 @@ import json
 import os
 import random
 import re
+import subprocess
+import sys
+import time
 
 import pytest
 
@@ -21,6 +24,39 @@ def test_permutation_is_reversible():
         assert [pseudonyms.permute(i, size, KEY, "x", back=True) for i in moved] == list(range(size))
 
 
+def test_many_values_in_one_text_are_replaced_in_order():
+    # Made-up addresses and dates, some inside secrets.
+    text = " ".join(f"u{i}@example.com 2020-01-{i % 28 + 1:02} password=ab2020-01-02" for i in range(6000))
+    start = time.process_time()
+    new, kinds = pseudonyms.pseudonyms(text, KEY)
+    assert kinds == ["email", "date", "secret"] * 6000 and len(new) == len(text)
+    assert time.process_time() - start < 10
+
+
+LOGGED_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from ordertide.llm import pseudonyms
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("spark.eventLog.enabled", "true")
+         .config("spark.eventLog.compress", "false")
+         .config("spark.eventLog.dir", sys.argv[1]))
+spark = (spark.config("spark.pseudonym.secret", sys.argv[2]) if sys.argv[2] else spark).getOrCreate()
+docs = spark.createDataFrame([(1, "a@example.com")], "doc_id long, text string")
+pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark)).collect()
+print("key:" + pseudonyms.session_key(spark).decode())
+spark.stop()
+"""
+
+
+@pytest.mark.parametrize("given", ["", "a made-up key"])
+def test_the_key_is_not_in_the_event_log(tmp_path, given):
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    run = subprocess.run([sys.executable, "-c", LOGGED_RUN, str(tmp_path), given], cwd=root, capture_output=True, text=True, check=True)
+    key = run.stdout.split("key:")[1].strip()
+    logged = "".join(p.read_text() for p in tmp_path.rglob("*") if p.is_file() and p.suffix != ".crc")
+    assert "SparkListenerJobStart" in logged and key not in logged and (key == given if given else len(key) == 64)
+
+
 def test_pseudonyms_keep_their_format_and_link(spark):
     # Invented values; the card, account and social security numbers are well-known examples.
     text = ("joe.doe42@mail.example +1 (988) 555-2485 card 4111 1111 1111 1111 at 42.144.35.254. on 1984-02-29, "
