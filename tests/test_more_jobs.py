@@ -99,3 +99,12 @@ def test_shop_sum_stream_restart(spark, odd):
     out = stream_topics.upsert_shop_sum_stream(spark, live, root, max_files=1)
     want = topics.upsert_shop_status_sum(spark, odd)
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+
+
+def test_shop_sum_log_replays_to_the_present_sums(spark, odd):
+    log = topics.shop_status_sum_log(spark, odd)
+    last = log.groupBy("key").agg(F.max_by(F.struct("value"), F.struct("kafka_partition", "kafka_offset")).alias("last"))
+    got = last.where("last.value IS NOT NULL").select(F.from_json("last.value", "shop_name string, pay_amt decimal(38,2)").alias("r"))
+    want = topics.upsert_shop_status_sum(spark, odd)
+    assert log.where("value IS NULL").count() > 0
+    assert sorted(map(str, got.select("r.*").collect())) == sorted(map(str, want.collect()))
