@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.joins import asof_join
-from ordertide.sources.tables import read_table
+from ordertide.sources.tables import read_csv, read_table
 
 RATE_SCHEMA = "line_no bigint, currency string, conversion_rate decimal(32,2), update_time timestamp"
 ORDER_SCHEMA = "order_id string, price decimal(32,2), currency string, order_time timestamp"
@@ -28,3 +28,8 @@ def rate_conversion_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     the later file line wins a tie on update time)."""
     return converted_from(typed(read_table(spark, base_dir, "rate_orders"), ORDER_SCHEMA),
                           typed(read_table(spark, base_dir, "currency_rates"), RATE_SCHEMA))
+
+
+def converted_with_rate_files(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
+    """The same for a rate history in CSV files without headers, with the columns of ``RATE_SCHEMA``."""
+    return converted_from(typed(orders, ORDER_SCHEMA), read_csv(spark, path, RATE_SCHEMA))
