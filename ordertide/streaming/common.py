@@ -14,17 +14,19 @@ ARRIVAL_DISORDER = "1 millisecond"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (files named
-    ``<name>.parquet`` or ``<name>*.parquet``), with the schema of the table
-    fixed from its files.  A Kafka source of the same shape can be used
-    instead; the jobs only need the columns."""
+    """Stream table ``name`` in ``folder``: the Parquet files named
+    ``<name>.parquet`` or ``<name>*.parquet``, and those inside folders of such
+    a name, as Spark writes tables.  The schema is fixed from the files present.
+    A Kafka source of the same shape can be used instead; the jobs only need
+    the columns."""
     apply_job_settings(spark)
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    folder = folder.rstrip("/")
+    paths = f"{folder}/{name}*.parquet"
+    schema = spark.read.option("basePath", folder).parquet(paths).schema
+    r = spark.readStream.schema(schema).option("basePath", folder)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    return r.parquet(paths)
 
 
 def run_to_end(writer: DataStreamWriter, timeout_s: int | None = None) -> None:
