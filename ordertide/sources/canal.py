@@ -221,9 +221,22 @@ def redelivery_free(messages: DataFrame) -> DataFrame:
     partition carries exactly the same payload text.  Exact copies (same topic,
     partition and offset) collapse to one row.  Invalid and DDL payloads are
     kept unless repeated.
+
+    First offsets are found from hashes alone, and messages are then looked up
+    by their offset.  Only messages stored in several copies are sorted whole.
     """
-    cols = messages.columns
     keyed = messages.withColumn("payload_hash", F.sha2("payload", 256))
-    first = (keyed.groupBy("topic", "kafka_partition", "payload_hash")
-             .agg(F.min_by(F.struct(*cols), "kafka_offset").alias("m")))
-    return first.select("m.*")
+    payload = ["topic", "kafka_partition", "payload_hash"]
+    first = (keyed.groupBy(*payload, "kafka_offset").agg(F.count("*").alias("copies"))
+             .groupBy(*payload).agg(F.min("kafka_offset").alias("kafka_offset"),
+                                    F.min_by("copies", "kafka_offset").alias("copies")))
+
+    def found(copies: Column) -> DataFrame:
+        # The hash join keeps the short rows in memory and lets the messages pass unsorted.
+        m, f = keyed.alias("m"), first.where(copies).hint("shuffle_hash").alias("f")
+        same = [F.col(f"m.{c}").eqNullSafe(F.col(f"f.{c}")) for c in [*payload, "kafka_offset"]]
+        return m.join(f, same, "left_semi")
+
+    copied = (found(F.col("copies") > 1).groupBy(*payload, "kafka_offset")
+              .agg(F.any_value(F.struct(*messages.columns)).alias("message")).select("message.*"))
+    return found(F.col("copies") == 1).select(*messages.columns).unionByName(copied)

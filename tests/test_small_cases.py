@@ -338,3 +338,17 @@ def test_group_sum_changes_replay_to_the_sums_after_every_change(spark):
             assert (r.op == "+I") == (r.g not in held)
             held.pop(r.g, None) if r.op == "-D" else held.update({r.g: r.amount})
         assert held == states[pos]
+
+
+def test_redeliveries_found_without_sorting_messages(spark):
+    ddl = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key string, payload string"
+    rows = [("t", 0, 1, T0, "k", "a"), ("t", 0, 2, T0, "k", "b"), ("t", 0, 2, T0, "k", "b"), ("t", 0, 3, T0, "k", "a"),
+            ("t", 0, 4, T0, "k", "b"), ("t", 1, 3, T0, None, "a"), ("t", 1, 5, T0, "k", "{"), ("t", 1, 5, T0, "k", "{")]
+    d = folder_with(spark, canal_messages=(rows, ddl))
+    kept = orders.canal_redelivery_dedupe(spark, d)
+    assert sorted((r.kafka_partition, r.kafka_offset, r.payload) for r in kept.collect()) == [
+        (0, 1, "a"), (0, 2, "b"), (1, 3, "a"), (1, 5, "{")]
+    # Messages stored once reach the result through a hash join; only copies are grouped whole.
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    once = plan[plan.index("Union"):plan.index("SortAggregate")]
+    assert "ShuffledHashJoin" in once and "Sort [" not in once
