@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from ordertide.llm.tokens import WordBpe, _byte_letters
 
 #: Bytes of text that make one file, about.
-FILE_BYTES = 16 << 20
+FILE_BYTES = 8 << 20
 #: Records that are made or checked together, and the size (bytes of text or words) after which a block of them ends.
 BLOCK_RECORDS, BLOCK_SIZE = 1000, 1 << 20
 #: Words that one checksum step takes from every record at once.
@@ -144,10 +144,10 @@ def payloads(file: bytes | pa.Buffer, name: str = "") -> tuple[np.ndarray, np.nd
 class _Remembered(dict):
     """Results of ``make`` by key; at most ``limit`` of them, of short keys, are kept."""
 
-    def __init__(self, make: Callable, limit: int = 200_000):
+    def __init__(self, make: Callable[[str], bytes], limit: int = 400_000):
         self.make, self.limit = make, limit
 
-    def __missing__(self, key: bytes | str) -> bytes:
+    def __missing__(self, key: str) -> bytes:
         found = self.make(key)
         if len(key) <= 64:
             if len(self) >= self.limit:
@@ -156,11 +156,13 @@ class _Remembered(dict):
         return found
 
 
-def word_ids(spec: str, size: int = 4) -> _Remembered:
-    """Token ids of words between blanks, in ``size`` bytes each.
+@functools.lru_cache(maxsize=1)
+def text_ids(spec: str, size: int = 4) -> Callable[[str], bytes]:
+    """Function from a text to its token ids, in ``size`` bytes each.
 
-    Such a tokenizer never joins letters across a blank, so a text's ids are
-    those of its words, and a word's are those of its pieces.
+    Texts are cut into pieces as a whole, and only the ids of pieces are
+    remembered.  A worker keeps the function, so small files don't cost a new
+    start each.
     """
     model, rules, letters = Tokenizer.from_str(spec).model, WordBpe(json.loads(spec)), _byte_letters()
     code = "H" if size == 2 else "I"
@@ -169,17 +171,18 @@ def word_ids(spec: str, size: int = 4) -> _Remembered:
         return struct.pack(f"<{len(ids)}{code}", *ids)
 
     def of_piece(piece: str) -> bytes:
-        return packed([t.id for t in model.tokenize("".join(map(letters.__getitem__, piece.encode())))])
+        # Visible ASCII stands for itself.
+        plain = piece.isascii() and piece.isprintable()
+        return packed([t.id for t in model.tokenize(piece if plain else "".join(map(letters.__getitem__, piece.encode())))])
 
     pieces = _Remembered(of_piece)
 
-    def of_word(word: bytes) -> bytes:
-        text = word.decode()
+    def of_text(text: str) -> bytes:
         parts = rules.cuts.split(text) if rules.cuts and "<" in text else [text]
         return b"".join([packed([rules.special[part]]) if part in rules.special else
                          b"".join(map(pieces.__getitem__, rules.pieces(part))) for part in parts])
 
-    return _Remembered(of_word)
+    return of_text
 
 
 def write_sequences(docs: DataFrame, folder: str, path: str | None = None, end_id: int = 1, id_col: str = "doc_id",
@@ -201,12 +204,12 @@ def write_sequences(docs: DataFrame, folder: str, path: str | None = None, end_i
         return struct.pack("<IqII", doc_id is not None, doc_id or 0, len(ids) // size, size) + ids + bytes(-len(ids) % 4)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = word_ids(spec, size)
+        ids = text_ids(spec, size)
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             for first, end in blocks(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
                 names = batch.column(0).slice(first, end - first).to_pylist()
-                made = frame([payload(i, b"".join(map(ids.__getitem__, (t or b"").split())) + last)
+                made = frame([payload(i, ids((t or b"").decode()) + last)
                               for i, t in zip(names, texts.slice(first, end - first).to_pylist())])
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
 

@@ -53,7 +53,7 @@ def test_frames():
 
 def test_sequences_come_back_in_order(spark, tmp_path):
     rng = random.Random(5)
-    words = ["order", "Été", "naïve", "éte", "ΣΑΣ", "it's", "<|endoftext|>", "a<|endoftext|>b", "漢字", "x1y22", "--", " ", "🙂"]
+    words = ["order", "Été", "naïve", "éte", "ΣΑΣ", "it's", "<|endoftext|>", "a<|endoftext|>b", "漢字", "x1y22", "--", " ", "🙂", "a\x00b\x7f"]
     texts = [" ".join(rng.choices(words, k=rng.randrange(40))) for _ in range(60)]
     texts += [None, "", " \t\n", "tab\tand wide\x0bblank", "long " * 30_000, "x" * 5000, "漢" * 3000]
     rows = [(i * 7 % 101 - 20, t, "clash", 0) for i, t in enumerate(texts)] + [(None, "no id", "clash", 0), (5, "again", "", 0), (5, "again", "", 0)]
@@ -82,6 +82,14 @@ def test_sequences_come_back_in_order(spark, tmp_path):
             assert zlib.crc32(sequences.read_record(f, r.offset, r.length).tobytes()) == zlib.crc32(held[r.file, r.offset].ids)
 
 
+def test_files_stay_small(spark, tmp_path):
+    """A reader holds a whole file, so by default even 20 MB of text is dealt over several."""
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('a ', 250000) || id AS text")
+    sequences.write_sequences(docs, str(tmp_path / "made"))
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{tmp_path}/made/records/part-*")]
+    assert sum(sizes) > 20_000_000 and max(sizes) < 10_000_000
+
+
 def test_large_ids_take_four_bytes(spark, tmp_path):
     folder = str(tmp_path / "made")
     sequences.write_sequences(spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string"), folder, end_id=70_000)
